@@ -10,8 +10,6 @@ window on the same partitioning, so the plan adds no shuffle after the EMA.
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -25,26 +23,36 @@ MACD_SCHEMA = "symbol string, bucket timestamp_ntz, close double, macd double, m
 def ema(values: np.ndarray, period: int) -> np.ndarray:
     """EMA with ``a = 2 / (period + 1)``, seeded with the mean of the first ``period``
     values at position ``period - 1`` and NaN before it."""
-    out = np.full(len(values), np.nan)
-    if len(values) < period:
+    return _macd_function(period, period, period)[1](values, period)
+
+
+def _macd_function(fast: int, slow: int, signal: int):
+    """The per-symbol pandas function, built as a closure so that it travels to the
+    Python workers by value and needs nothing of this package there."""
+
+    def ema_of(values, period):
+        out = np.full(len(values), np.nan)
+        if len(values) < period:
+            return out
+        seeded = np.concatenate([[values[:period].mean()], values[period:]])
+        alpha = 2.0 / (period + 1)
+        out[period - 1 :] = pd.Series(seeded).ewm(alpha=alpha, adjust=False).mean().to_numpy()
         return out
-    seeded = np.concatenate([[values[:period].mean()], values[period:]])
-    alpha = 2.0 / (period + 1)
-    out[period - 1 :] = pd.Series(seeded).ewm(alpha=alpha, adjust=False).mean().to_numpy()
-    return out
-
-
-def _macd_group(pdf: pd.DataFrame, fast: int, slow: int, signal: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("bucket", kind="stable").reset_index(drop=True)
-    close = pdf["close"].to_numpy(dtype="float64")
-    line = ema(close, fast) - ema(close, slow)
-    sig = np.full(len(close), np.nan)
-    first = slow - 1
-    if len(close) > first:
-        sig[first:] = ema(line[first:], signal)
-    return pd.DataFrame(
-        {"symbol": pdf["symbol"], "bucket": pdf["bucket"], "close": close, "macd": line, "macd_signal": sig}
-    )
+
+    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("bucket", kind="stable").reset_index(drop=True)
+        close = pdf["close"].to_numpy(dtype="float64")
+        line = ema_of(close, fast) - ema_of(close, slow)
+        sig = np.full(len(close), np.nan)
+        first = slow - 1
+        if len(close) > first:
+            sig[first:] = ema_of(line[first:], signal)
+        return pd.DataFrame(
+            {"symbol": pdf["symbol"], "bucket": pdf["bucket"], "close": close,
+             "macd": line, "macd_signal": sig}
+        )
+
+    return per_symbol, ema_of
 
 
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
@@ -54,8 +62,8 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
     line starts at bar ``slow`` and the signal line at bar ``slow + signal - 1``.
     """
     clean = bars.where(is_number(F.col("close"))).select("symbol", "bucket", "close")
-    fn = partial(_macd_group, fast=fast, slow=slow, signal=signal)
-    lines = clean.groupBy("symbol").applyInPandas(fn, MACD_SCHEMA)
+    per_symbol, _ = _macd_function(fast, slow, signal)
+    lines = clean.groupBy("symbol").applyInPandas(per_symbol, MACD_SCHEMA)
     return lines.select(
         "symbol", "bucket", "close",
         nan_to_null(F.col("macd")).alias("macd"),

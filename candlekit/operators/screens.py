@@ -87,7 +87,8 @@ def close_price_filter(
     if where not in ("earliest", "latest"):
         raise ValueError(f"at must be 'earliest' or 'latest', not {at!r}")
     pick = F.min_by if where == "earliest" else F.max_by
-    deciding = pick("close", "bucket").over(Window.partitionBy("symbol"))
+    marked = bars.withColumn("_deciding", pick("close", "bucket").over(Window.partitionBy("symbol")))
+    deciding = F.col("_deciding")
     ok = F.lit(True)
     if min_price is not None or max_price is not None:
         ok = is_number(deciding)
@@ -95,7 +96,7 @@ def close_price_filter(
             ok = ok & (deciding >= F.lit(float(min_price)))
         if max_price is not None:
             ok = ok & (deciding <= F.lit(float(max_price)))
-    return bars.where(F.coalesce(ok, F.lit(False)) & F.col("symbol").isNotNull())
+    return marked.where(F.coalesce(ok, F.lit(False))).drop("_deciding")
 
 
 def gap_up(candles: DataFrame, min_pct: float = 5) -> DataFrame:

@@ -204,7 +204,7 @@ def last_n_days(candles: DataFrame, n: int) -> DataFrame:
     dated = candles.withColumn("_date", F.to_date("timestamp"))
     days = dated.select("symbol", "_date").distinct()
     w = Window.partitionBy("symbol").orderBy(F.col("_date").desc())
-    keep = days.where(F.row_number().over(w) <= n)
+    keep = days.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
     return dated.join(keep, ["symbol", "_date"], "left_semi").select(*candles.columns)
 
 
