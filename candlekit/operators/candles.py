@@ -26,12 +26,14 @@ def feed_winners(
     """One row per (symbol, timestamp): the values of the newest version.
 
     With ``keep_version`` a ``version`` struct of the ``version`` columns is kept so a
-    later merge can refuse to let an older version override a newer one.
+    later merge can refuse to let an older version override a newer one. Versions that
+    tie are broken by the values themselves (NULL lowest, NaN highest), so the choice is
+    the same in every run and every retried task.
     """
-    order = F.struct(*version)
+    order = F.struct(*version, *CANDLE_VALUES)
     agg = [F.max_by(F.struct(*CANDLE_VALUES), order).alias("_v")]
     if keep_version:
-        agg.append(F.max(order).alias("version"))
+        agg.append(F.max(F.struct(*version)).alias("version"))
     out = feed.groupBy(*CANDLE_KEY).agg(*agg)
     cols = [*CANDLE_KEY, *[F.col(f"_v.{c}").alias(c) for c in CANDLE_VALUES]]
     if keep_version:

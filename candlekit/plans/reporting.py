@@ -45,7 +45,7 @@ def register_views(spark: SparkSession, folder: str) -> None:
     read_table(spark, folder, "signal_history").createOrReplaceTempView("signals")
 
 
-def run_sql(spark: SparkSession, query: str, params: dict | None = None) -> DataFrame:
+def run_caller_sql(spark: SparkSession, query: str, params: dict | None = None) -> DataFrame:
     """Run a caller's parameterised SQL (named ``:markers``) over the registered views."""
     return spark.sql(query, args=dict(params or {}))
 
@@ -59,7 +59,7 @@ WHERE s.date >= :since
 """
 
 
-def run_sql_job(spark: SparkSession, folder: str, since: str = "2025-03-01") -> DataFrame:
+def run_sql(spark: SparkSession, folder: str, since: str = "2025-03-01") -> DataFrame:
     """The passthrough applied to one caller query over the registered views."""
     register_views(spark, folder)
-    return run_sql(spark, SIGNAL_BARS_SQL, {"since": as_date(since)})
+    return run_caller_sql(spark, SIGNAL_BARS_SQL, {"since": as_date(since)})

@@ -18,7 +18,7 @@ from ..operators import holdings as holding_ops
 from ..operators import indicators, screens, signals
 from ..session import new_work_dir
 from ..sources import outbox, partitioned
-from ..sources.pages import extract_holder_pairs
+from ..sources.pages import extract_holder_pairs as pairs_of_pages
 from ..sources.tables import HOLDINGS, SIGNALS, read_table
 
 SIGNAL_PARTS = ["strategy_id", "date"]
@@ -42,7 +42,7 @@ def read_signal_table(spark: SparkSession, table: str) -> DataFrame:
     return partitioned.read_table(spark, table, SIGNALS).select(*SIGNALS.fieldNames())
 
 
-def replace_signals(table: str, new_rows: DataFrame, strategy_id: int, day) -> None:
+def replace_signal_slice(table: str, new_rows: DataFrame, strategy_id: int, day) -> None:
     """Make ``new_rows`` (symbol, cross_trend) the whole (strategy_id, day) slice.
 
     An empty ``new_rows`` clears the slice. The first row per symbol is kept when the
@@ -78,14 +78,14 @@ def first_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     return signals.first_per_symbol(read_table(spark, folder, "screen_hits"))
 
 
-def replace_signals_job(
+def replace_signals(
     spark: SparkSession, folder: str, strategy_id: int = 2, day="2025-03-07", work_dir: str | None = None
 ) -> DataFrame:
     """Replace one strategy's day of signals with that day's screener run."""
     table = _signal_work_table(spark, folder, work_dir, "replace-signals")
     hits = read_table(spark, folder, "screen_hits")
     batch = hits.where((F.col("strategy_id") == strategy_id) & (F.col("run_date") == date_lit(day)))
-    replace_signals(table, batch.select("hit_id", "symbol", "cross_trend"), strategy_id, day)
+    replace_signal_slice(table, batch.select("hit_id", "symbol", "cross_trend"), strategy_id, day)
     return read_signal_table(spark, table)
 
 
@@ -112,7 +112,7 @@ def trend_signal_snapshot(
     """Screen daily bars and store the day's signals for one strategy."""
     table = _signal_work_table(spark, folder, work_dir, "trend-snapshot")
     found = trend_signals(read_table(spark, folder, "candle_store"), as_of)
-    replace_signals(table, found, strategy_id, as_of)
+    replace_signal_slice(table, found, strategy_id, as_of)
     return read_signal_table(spark, table)
 
 
@@ -186,8 +186,8 @@ def signal_ownership_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def extract_holder_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
-    return extract_holder_pairs(read_table(spark, folder, "holder_pages"))
+def extract_holder_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return pairs_of_pages(read_table(spark, folder, "holder_pages"))
 
 
 def page_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,9 +195,9 @@ def page_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pivot_holdings(spark: SparkSession, folder: str) -> DataFrame:
-    return holding_ops.pivot_holdings(extract_holder_pairs(read_table(spark, folder, "holder_pages")))
+    return holding_ops.pivot_holdings(pairs_of_pages(read_table(spark, folder, "holder_pages")))
 
 
 def clean_holdings(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "holder_pages")
-    return holding_ops.clean_holdings(holding_ops.pivot_holdings(extract_holder_pairs(pages)))
+    return holding_ops.clean_holdings(holding_ops.pivot_holdings(pairs_of_pages(pages)))
