@@ -38,23 +38,21 @@ def with_rounded_quotient(df: DataFrame, num: Column, den: Column, out: str) ->
     """Add ``out``: ``num / den`` rounded to a whole number, ties to even, exactly.
 
     Both inputs hold whole numbers; ``out`` is a BIGINT, NULL when ``den`` is zero or
-    NULL. The decimal quotient is floored and then corrected by at most one with the
-    exact remainder, so no intermediate rounding can move a tie. Each step is its own
-    projection, which keeps the optimizer from inlining the shared sub-expressions.
+    NULL. Integral division and remainder on decimals are exact, so the tie test
+    ``2 * remainder`` against ``den`` decides the rounding without any intermediate
+    rounding. The quotient must fit in a BIGINT.
     """
-    p = f"_{out}_"
-    n, d, a, q0, q, r2 = (F.col(p + x) for x in ("n", "d", "a", "q0", "q", "r2"))
-    t = df.withColumn(p + "n", num.cast(_DEC)).withColumn(p + "d", den.cast(_DEC))
-    t = t.withColumn(p + "a", F.abs(n))
-    t = t.withColumn(p + "q0", F.when(d > 0, F.floor(a / d).cast(_DEC)))
-    t = t.withColumn(
-        p + "q", F.when(a - q0 * d < 0, q0 - 1).when(a - q0 * d >= d, q0 + 1).otherwise(q0)
+    n, d = f"_{out}_n", f"_{out}_d"
+    t = df.withColumn(n, F.abs(num.cast(_DEC))).withColumn(d, den.cast(_DEC)).withColumn(
+        f"_{out}_neg", num < 0
     )
-    t = t.withColumn(p + "r2", (a - q * d) * 2)
-    up = (r2 > d) | ((r2 == d) & ((q % 2) == 1))
-    rounded = F.when(up, q + 1).otherwise(q).cast("bigint")
-    t = t.withColumn(out, F.when(d > 0, F.when(n < 0, -rounded).otherwise(rounded)))
-    return t.drop(*(p + x for x in ("n", "d", "a", "q0", "q", "r2")))
+    q = F.expr(f"`{n}` div `{d}`")
+    r2 = F.expr(f"(`{n}` % `{d}`) * 2")
+    dc = F.col(d)
+    bump = F.when((r2 > dc) | ((r2 == dc) & (F.pmod(q, F.lit(2)) == 1)), 1).otherwise(0)
+    rounded = (q + bump).cast("bigint")
+    t = t.withColumn(out, F.when(dc > 0, F.when(F.col(f"_{out}_neg"), -rounded).otherwise(rounded)))
+    return t.drop(n, d, f"_{out}_neg")
 
 
 def with_scaled_ratio(df: DataFrame, num: Column, den: Column, places: int, out: str) -> DataFrame:

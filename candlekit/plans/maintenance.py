@@ -146,7 +146,9 @@ BAR_PARTS = ["bucket_date"]
 
 def create_bar_table(bars: DataFrame, table: str) -> None:
     """Write bars partitioned by the date of their bucket."""
-    bars.withColumn("bucket_date", F.to_date("bucket")).write.mode("overwrite").partitionBy(*BAR_PARTS).parquet(table)
+    from ..sources.partitioned import write_table
+
+    write_table(bars.withColumn("bucket_date", F.to_date("bucket")), table, BAR_PARTS)
 
 
 def read_bar_table(spark: SparkSession, table: str) -> DataFrame:

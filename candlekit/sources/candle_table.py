@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from ..operators import candles as ops
 from ..session import path_exists
-from .partitioned import read_table, replace_partitions, stage
+from .partitioned import read_table, replace_partitions, stage, write_table
 from .tables import CANDLE_COLUMNS, CANDLES
 
 VERSION = T.StructType(
@@ -55,8 +55,8 @@ def create(candles: DataFrame, table: str) -> None:
     spark = candles.sparkSession
     rows = candles.select(*CANDLE_COLUMNS).withColumn("version", F.lit(None).cast(VERSION))
     rows = rows.withColumn("date", F.to_date("timestamp"))
-    rows.write.mode("overwrite").partitionBy("date").parquet(table)
-    top = read(spark, table).agg(F.max("id")).first()[0]
+    top = candles.agg(F.max("id")).first()[0]
+    write_table(rows, table, ["date"])
     _record_max_id(spark, table, top, "base")
 
 

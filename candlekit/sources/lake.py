@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.times import date_lit, previous_weekday
-from .partitioned import stage
+from .partitioned import clustered, stage
 from .tables import CANDLE_COLUMNS, CANDLE_KEY, CANDLES
 
 PARTITIONS = ["year", "month", "day"]
@@ -46,10 +46,11 @@ def with_date_parts(candles: DataFrame) -> DataFrame:
 def write_lake(candles: DataFrame, lake: str, mode: str = "append") -> None:
     """Append candles to the lake, partitioned by year, month and day.
 
-    Each task writes the dates it holds; Spark sorts a task's rows by partition before
-    writing, so a task keeps one file open at a time.
+    Rows are range-partitioned on (year, month, day, symbol) first, so each task writes
+    a contiguous run of dates (a busy date is still split by symbol) and keeps one file
+    open at a time.
     """
-    with_date_parts(candles).write.mode(mode).partitionBy(*PARTITIONS).parquet(lake)
+    clustered(with_date_parts(candles), PARTITIONS).write.mode(mode).partitionBy(*PARTITIONS).parquet(lake)
 
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
@@ -112,5 +113,5 @@ def export_increment(spark: SparkSession, candles: DataFrame, lake: str, as_of)
         present = read_lake(spark, lake).where(lake_dates_filter(days)).select(*CANDLE_KEY)
         picked = picked.join(present, CANDLE_KEY, "left_anti")
     increment, _ = stage(picked.select(*LAKE_SCHEMA.fieldNames()), "increment")
-    increment.write.mode("append").partitionBy(*PARTITIONS).parquet(lake)
+    clustered(increment, PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(lake)
     return increment

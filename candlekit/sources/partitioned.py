@@ -26,9 +26,19 @@ def partition_path(table: str, spec: dict) -> str:
     return f"{table.rstrip('/')}/{parts}"
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Range-partition rows on the partition columns (then ``symbol`` when present)
+    before a partitioned write: each task writes a contiguous run of partitions, so the
+    file count follows the data size rather than tasks times partitions, and a large
+    partition is still split across tasks by symbol."""
+    keys = list(partition_by) + (["symbol"] if "symbol" in df.columns else [])
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *keys)
+
+
 def write_table(df: DataFrame, table: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
     """Write ``df`` as a Hive-style partitioned Parquet table."""
-    df.write.mode(mode).partitionBy(*partition_by).parquet(table)
+    clustered(df, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(table)
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -71,7 +81,7 @@ def replace_partitions(
         for r in staged_rows.select(*partition_by).distinct().collect()
     }
     (
-        staged_rows.write.mode("overwrite")
+        clustered(staged_rows, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(table)
