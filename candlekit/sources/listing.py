@@ -47,10 +47,12 @@ def filter_universe(
 
 
 def write_listing_csv(listing: DataFrame, path: str) -> None:
-    """Write a listing as one CSV file with a header, every field quoted."""
+    """Write a listing as one CSV file with a header, every field quoted and outer
+    spaces kept (Spark's CSV writer trims them unless told otherwise)."""
     (
         listing.coalesce(1).write.mode("overwrite")
         .option("header", "true").option("quoteAll", "true").option("escape", '"')
         .option("emptyValue", '""').option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
