@@ -174,3 +174,10 @@ def trend_screen_hourly(spark: SparkSession, folder: str, as_of=SCREEN_DATE, day
     hourly = hourly.where(F.col("bucket") <= end)
     flags = indicators.cross_flags(indicators.macd(hourly))
     return screens.detect_trend(flags, "both", as_of, days, "days")
+
+
+def unusual_volume_screen_mh(
+    spark: SparkSession, folder: str, n=DAYS, as_of=AS_OF, threshold=3
+) -> DataFrame:
+    """Symbols whose market-hours relative volume is strictly above ``threshold``."""
+    return volume.relative_volume_screen(candles(spark, folder), n, as_of, "mh", threshold)
