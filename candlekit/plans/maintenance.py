@@ -184,3 +184,29 @@ def refresh_bars(
     outside = stored.where((bucket < ntz(lo)) | (bucket >= ntz(hi)))
     rows = outside.unionByName(fresh).withColumn("bucket_date", F.to_date("bucket"))
     replace_partitions(rows, table, BAR_PARTS, [{"bucket_date": d} for d in days], label="bars")
+
+
+# Reference SQL (DuckDB) for the candle values the feed jobs leave, ids left out because
+# new keys may take any unused id: the newest version per key, ties broken by the values.
+_FEED_WINNERS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, timestamp ORDER BY received_at DESC, batch_id DESC,
+    open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
+    volume DESC NULLS LAST) AS rn
+  FROM candle_feed),
+w AS (SELECT symbol, timestamp, open, high, low, close, volume FROM r WHERE rn = 1)
+"""
+
+UPSERTED_VALUES_SQL = _FEED_WINNERS_SQL + """
+SELECT symbol, timestamp, open, high, low, close, volume FROM w
+UNION ALL
+SELECT s.symbol, s.timestamp, s.open, s.high, s.low, s.close, s.volume FROM candle_store s
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.symbol = s.symbol AND w.timestamp = s.timestamp)
+"""
+
+INSERTED_VALUES_SQL = _FEED_WINNERS_SQL + """
+SELECT symbol, timestamp, open, high, low, close, volume FROM candle_store
+UNION ALL
+SELECT w.symbol, w.timestamp, w.open, w.high, w.low, w.close, w.volume FROM w
+WHERE NOT EXISTS (SELECT 1 FROM candle_store s WHERE s.symbol = w.symbol AND s.timestamp = w.timestamp)
+"""
