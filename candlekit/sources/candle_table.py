@@ -98,7 +98,9 @@ def apply_batch(
         staged = spark.read.schema(TABLE_SCHEMA).parquet(stage_path)
     else:
         winners = _feed_batch(batch)
-        dates = [r[0] for r in winners.select(F.to_date("timestamp")).distinct().collect()]
+        # The touched dates come from the feed's timestamp column alone (a narrow scan),
+        # not from the winners, so the winner aggregate runs once, inside the merge.
+        dates = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
         if not dates:
             return 0
         current = read_versioned(spark, table).where(F.col("date").isin(dates)).drop("date")
@@ -115,10 +117,13 @@ def apply_batch(
         else:
             merged.write.mode("overwrite").parquet(stage_path)
             staged = spark.read.schema(TABLE_SCHEMA).parquet(stage_path)
-    top = staged.agg(F.max("id")).first()[0]
-    _record_max_id(spark, table, top, label)
-    dates = [r[0] for r in staged.select("date").distinct().collect()]
-    replace_partitions(staged, table, ["date"], [{"date": d} for d in dates], label="candles", staged=True)
+    summary = staged.agg(F.max("id"), F.collect_set("date")).first()
+    _record_max_id(spark, table, summary[0], label)
+    dates = list(summary[1])
+    replace_partitions(
+        staged, table, ["date"], [{"date": d} for d in dates], label="candles", staged=True,
+        present=[(d,) for d in dates],
+    )
     return len(dates)
 
 

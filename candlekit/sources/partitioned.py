@@ -61,13 +61,15 @@ def replace_partitions(
     touched: Iterable[dict] = (),
     label: str = "replace",
     staged: bool = False,
+    present: Iterable[tuple] | None = None,
 ) -> None:
     """Make ``new_rows`` the whole contents of the partitions it covers, plus ``touched``.
 
     Partitions listed in ``touched`` that receive no rows are emptied. Other partitions
     are left alone. ``new_rows`` must have the table's columns, partition columns
     included. The rows are staged before any partition is replaced, unless ``staged``
-    says they were read from a staged copy already.
+    says they were read from a staged copy already. ``present`` may list the partition
+    values the rows cover when the caller knows them already.
     """
     spark = new_rows.sparkSession
     path = None
@@ -76,10 +78,9 @@ def replace_partitions(
     else:
         rows, path = stage(new_rows, label)
     staged_rows = rows
-    present = {
-        tuple(_value_text(r[c]) for c in partition_by)
-        for r in staged_rows.select(*partition_by).distinct().collect()
-    }
+    if present is None:
+        present = [tuple(r) for r in staged_rows.select(*partition_by).distinct().collect()]
+    present = {tuple(_value_text(v) for v in values) for values in present}
     (
         clustered(staged_rows, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
