@@ -40,10 +40,14 @@ class Words:
         self.length = end - self.start
         ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
         self.sizes = np.diff(np.searchsorted(self.start, ends), prepend=0)  # words of each text
-        # A word's hash is a polynomial of its bytes, from running sums over the buffer.
-        power, inverse = self._power(len(data))
-        total = np.cumsum(data * power, dtype=np.uint64)
-        self.hash = (total[end - 1] - total[self.start - 1]) * inverse[self.start]
+        # A word's hash is a polynomial of its bytes, from running sums over so many words.
+        self.hash = np.empty(len(self.start), np.uint64)
+        for at in range(0, len(self.start), 1 << 16):
+            first, last = self.start[at : at + (1 << 16)], end[at : at + (1 << 16)]
+            before = first[0] - 1
+            power, inverse = self._power(last[-1] - before)
+            total = np.cumsum(data[before : last[-1]] * power, dtype=np.uint64)
+            self.hash[at : at + (1 << 16)] = (total[last - 1 - before] - total[first - 1 - before]) * inverse[first - before]
 
     @classmethod
     def _power(cls, size: int) -> tuple[np.ndarray, np.ndarray]:
