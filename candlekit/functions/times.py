@@ -63,12 +63,13 @@ def utc_instant(value) -> Column:
 
 def utc_wall_clock(instant: Column) -> Column:
     """The UTC wall-clock time of an instant, as ``TIMESTAMP_NTZ``."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    start = F.lit("1970-01-01").cast("timestamp_ntz")  # no step through the session's zone, where an hour can repeat
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), start)
 
 
 def zone_wall_clock(instant: Column, zone: str) -> Column:
     """The wall-clock time of an instant in ``zone``, as ``TIMESTAMP_NTZ``."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), instant.cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(instant))
 
 
 def second_of_day(ts: Column) -> Column:

@@ -110,7 +110,10 @@ def insert_new(store: DataFrame, winners: DataFrame, first_id: int) -> DataFrame
 
 
 def update_existing(store: DataFrame, winners: DataFrame) -> DataFrame:
-    """Overwrite the five values of stored keys that have a winner; add no keys."""
+    """Overwrite the five values of stored keys that have a winner; add no keys.
+
+    With versions on both sides, a winner only replaces an older row.
+    """
     extra = _extra(store, winners)
     values = CANDLE_VALUES + extra
     w = winners.select(
@@ -118,6 +121,8 @@ def update_existing(store: DataFrame, winners: DataFrame) -> DataFrame:
     )
     j = store.join(w, CANDLE_KEY, "left")
     sent = F.coalesce(F.col("_sent"), F.lit(False))
+    if extra:
+        sent = sent & (F.col("version").isNull() | (F.col("_w_version") > F.col("version")))
     return j.select(
         "id", *CANDLE_KEY,
         *[F.when(sent, F.col(f"_w_{c}")).otherwise(F.col(c)).alias(c) for c in values],

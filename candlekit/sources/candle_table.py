@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import candles as ops
-from ..session import path_exists
+from ..session import remove_own_folder
 from .partitioned import read_table, replace_partitions, stage, write_table
 from .tables import CANDLE_COLUMNS, CANDLES
 
@@ -81,49 +81,40 @@ def apply_batch(
     batch: DataFrame,
     mode: str = "upsert",
     label: str | None = None,
-    stage_path: str | None = None,
 ) -> int:
     """Apply a feed batch to the table; returns the number of touched date partitions.
 
     ``mode`` is ``upsert`` (insert new keys, overwrite matched ones), ``insert`` (new
     keys only) or ``update`` (matched keys only). ``batch`` has the feed columns; the
-    winner per key is the newest version. An empty batch changes nothing. With
-    ``stage_path`` the merged partitions are staged there, and a complete staged copy
-    from an interrupted earlier attempt is reused instead of recomputed.
+    winner per key is the newest version. An empty batch changes nothing. The merged
+    partitions are staged in a folder of their own, which is removed after the swap.
     """
     if mode not in ("upsert", "insert", "update"):
         raise ValueError(f"unknown mode {mode!r}")
-    label = label or uuid.uuid4().hex
-    if stage_path is not None and path_exists(spark, f"{stage_path}/_SUCCESS"):
-        staged = spark.read.schema(TABLE_SCHEMA).parquet(stage_path)
+    winners = _feed_batch(batch)
+    # The touched dates come from the feed's timestamp column alone (a narrow scan),
+    # not from the winners, so the winner aggregate runs once, inside the merge.
+    dates = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
+    if not dates:
+        return 0
+    current = read_versioned(spark, table).where(F.col("date").isin(dates)).drop("date")
+    first = next_id(spark, table)
+    if mode == "upsert":
+        merged = ops.upsert(current, winners, first)
+    elif mode == "insert":
+        merged = ops.insert_new(current, winners, first)
     else:
-        winners = _feed_batch(batch)
-        # The touched dates come from the feed's timestamp column alone (a narrow scan),
-        # not from the winners, so the winner aggregate runs once, inside the merge.
-        dates = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
-        if not dates:
-            return 0
-        current = read_versioned(spark, table).where(F.col("date").isin(dates)).drop("date")
-        first = next_id(spark, table)
-        if mode == "upsert":
-            merged = ops.upsert(current, winners, first)
-        elif mode == "insert":
-            merged = ops.insert_new(current, winners, first)
-        else:
-            merged = ops.update_existing(current, winners)
-        merged = merged.select(*CANDLE_COLUMNS, "version").withColumn("date", F.to_date("timestamp"))
-        if stage_path is None:
-            staged, _ = stage(merged, "candles")
-        else:
-            merged.write.mode("overwrite").parquet(stage_path)
-            staged = spark.read.schema(TABLE_SCHEMA).parquet(stage_path)
+        merged = ops.update_existing(current, winners)
+    merged = merged.select(*CANDLE_COLUMNS, "version").withColumn("date", F.to_date("timestamp"))
+    staged, staged_path = stage(merged, "candles")
     summary = staged.agg(F.max("id"), F.collect_set("date")).first()
-    _record_max_id(spark, table, summary[0], label)
+    _record_max_id(spark, table, summary[0], label or uuid.uuid4().hex)
     dates = list(summary[1])
     replace_partitions(
         staged, table, ["date"], [{"date": d} for d in dates], label="candles", staged=True,
         present=[(d,) for d in dates],
     )
+    remove_own_folder(spark, staged_path)
     return len(dates)
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from ..operators.ranking import with_global_position
 from ..session import path_exists
@@ -64,7 +63,7 @@ def write_checkpoint(candles: DataFrame, path: str) -> bool:
     edges = spark.createDataFrame(
         [(0, '{"alpha_ts_values": ['), (2**62, "]}")], "_order bigint, value string"
     )
-    lines = body.unionByName(edges).orderBy("_order").coalesce(1).select("value")
+    lines = body.unionByName(edges).repartition(1).sortWithinPartitions("_order").select("value")
     lines.write.mode("overwrite").text(path)
     return True
 
@@ -85,10 +84,7 @@ def read_checkpoint(spark: SparkSession, path: str) -> DataFrame:
     empty = spark.createDataFrame([], "symbol string, timestamp timestamp_ntz")
     if not path_exists(spark, path):
         return empty
-    try:
-        doc = spark.read.schema(DOCUMENT).option("multiLine", "true").option("mode", "FAILFAST").json(path)
-    except AnalysisException:
-        return empty
+    doc = spark.read.schema(DOCUMENT).option("multiLine", "true").option("mode", "FAILFAST").json(path)
     rows = doc.select(F.inline(F.coalesce("alpha_ts_values", F.array().cast(DOCUMENT["alpha_ts_values"].dataType))))
     return rows.select(
         "symbol", F.to_timestamp_ntz(F.col("timestamp"), F.lit(TIME_FORMAT)).alias("timestamp")

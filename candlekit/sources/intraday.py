@@ -1,9 +1,9 @@
 """Stored vendor JSON payloads flattened into typed candles.
 
 Each payload maps candle times ``yyyy-MM-dd HH:mm:ss`` to an object of text fields
-``1. open`` ... ``5. volume``. Parsing runs in the JVM with ``from_json`` into a map of
-maps: a truncated document or a notice whose values are not objects parses to NULL and
-gives no rows. Entries whose key is not a valid time are skipped; a field that is
+``1. open`` ... ``5. volume``. Parsing runs in the JVM with ``from_json``, first the document, then each
+entry on its own, so a notice among the candles costs nothing but itself. A truncated
+document parses to NULL and gives no rows. Entries whose key is not a valid time are skipped; a field that is
 missing, empty, ``None`` or not a number becomes NULL.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_double, parse_long
 
-PAYLOAD_TYPE = "map<string, map<string, string>>"
+PAYLOAD_TYPE = "map<string, string>"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 FIELDS = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4. close", "volume": "5. volume"}
 TIME_KEY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -31,8 +31,8 @@ def flatten_intraday(payloads: DataFrame) -> DataFrame:
         "payload_id", "symbol", *extra, F.from_json("payload", PAYLOAD_TYPE).alias("_doc")
     )
     entries = parsed.select(
-        "payload_id", "symbol", *extra, F.explode("_doc").alias("_key", "_fields")
-    )
+        "payload_id", "symbol", *extra, F.explode("_doc").alias("_key", "_value")
+    ).withColumn("_fields", F.from_json("_value", PAYLOAD_TYPE))
     key = F.col("_key")
 
     def part(start: int, length: int):

@@ -59,10 +59,8 @@ def read_lake(spark: SparkSession, lake: str) -> DataFrame:
 
 def lake_dates_filter(days: list[dt.date]):
     """A predicate on the partition columns selecting exactly ``days``."""
-    cond = F.lit(False)
-    for d in days:
-        cond = cond | ((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
-    return cond
+    day = F.col("year").cast("int") * 10000 + F.col("month").cast("int") * 100 + F.col("day").cast("int")
+    return day.isin([d.year * 10000 + d.month * 100 + d.day for d in days])
 
 
 def increment_bounds(candles: DataFrame, as_of) -> DataFrame:

@@ -6,8 +6,8 @@ in the query's checkpoint. A micro-batch may run again after a failure, includin
 its table write but before its progress was recorded: the table keeps each key's
 version, and a row only replaces an older version, so a replay changes nothing and a
 late batch never overrides newer data. There is no watermark, so corrections of any
-age apply. Each micro-batch stages its merged partitions under the table's hidden
-``_staging`` folder and reuses a complete staged copy when it is replayed.
+age apply. A stream with a new checkpoint reads all files again, which is harmless for
+the same reason.
 """
 
 from __future__ import annotations
@@ -41,10 +41,7 @@ def ingest_candle_stream(
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        candle_table.apply_batch(
-            spark, table, batch, mode="upsert", label=f"epoch-{epoch_id}",
-            stage_path=f"{table.rstrip('/')}/_staging/epoch={epoch_id}",
-        )
+        candle_table.apply_batch(spark, table, batch, mode="upsert")
 
     query = (
         feed_stream(spark, source_dir, max_files_per_trigger)
