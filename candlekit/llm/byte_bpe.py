@@ -18,11 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .pieces import PieceCache
+from .pieces import SPLIT, PieceCache
 from .rows import text_slices
 
-#: How texts are split before merging, for the rank files of this tokenizer family.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int64(1) << 60
 
 

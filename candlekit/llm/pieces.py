@@ -12,11 +12,14 @@ from itertools import chain
 
 import numpy as np
 
+#: How byte-level tokenizers of this family split texts before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 class PieceCache:
     """Encodes texts with ``encode``, a function from strings to the ids of each, as uint32."""
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], most: int = 400_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], most: int = 800_000) -> None:
         self.encode, self.most = encode, most
         self.known: dict[str, bytes | None] = {}  # ids of " " + piece; None: not to be cut here
 

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,20 +73,44 @@ class AddressableCodes:
         return value
 
 
+class FileTokenizer:
+    """A tokenizer file's encoder that works on many short pieces in one go."""
+
+    #: A space, then no other space, and no white space at the end.
+    PIECE = regex.compile(r" \S(?:[^ ]*\S)?")
+
+    def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens that begin with a space
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text. Pieces are encoded side by side: only a space begins the next."""
+        simple = [self.PIECE.fullmatch(text) is not None for text in texts]
+        pieces = [text for text, one in zip(texts, simple) if one]
+        joined = ["".join(pieces[at : at + 500]) for at in range(0, len(pieces), 500)]
+        others = [text for text, one in zip(texts, simple) if not one]
+        found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(joined + others, add_special_tokens=False)]
+        cut = []
+        for ids in found[: len(joined)]:
+            starts = np.flatnonzero(self.spaced[ids]).tolist()
+            cut += [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]
+        alone, cut = iter(found[len(joined) :]), iter(cut)
+        return [next(cut if one else alone) for one in simple]
+
+
 _caches: dict[str, PieceCache] = {}
 
 
 def _cache(path: str) -> PieceCache:
     """A cache over the tokenizer file ``path`` of this machine, kept by each process."""
     if path not in _caches:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        _caches[path] = PieceCache(
-            lambda texts: [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        )
+        _caches[path] = PieceCache(FileTokenizer(path).encode)
     return _caches[path]
 
 
@@ -100,26 +125,26 @@ def write_tokens(
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"part int, segment int, n_tokens long, doc_ids array<{kind}>, lengths array<int>, levels array<{LEVEL}>"
+    schema = f"part int, inside long, n_tokens long, doc_ids array<{kind}>, lengths array<int>, levels array<{LEVEL}>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, part = _cache(tokenizer), TaskContext.get().partitionId()
-        names, ids, segment = [], [], 0
+        names, ids, inside = [], [], 0
 
         def row() -> pa.RecordBatch:
             levels = [dict(zip(("chunks", "more", "before"), x)) for x in AddressableCodes.encode(np.concatenate(ids))]
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(names[0].type), pa.list_(pa.int32()), LEVELS]
+            types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(names[0].type), pa.list_(pa.int32()), LEVELS]
             doc_ids = [x for name in names for x in name.to_pylist()]
-            values = [part, segment, sum(map(len, ids)), doc_ids, [len(x) for x in ids], levels]
-            columns = ["part", "segment", "n_tokens", "doc_ids", "lengths", "levels"]
+            values = [part, inside, sum(map(len, ids)), doc_ids, [len(x) for x in ids], levels]
+            columns = ["part", "inside", "n_tokens", "doc_ids", "lengths", "levels"]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], columns)
 
         for slice_, texts in text_slices(batches, "text", 64):
             names.append(slice_["doc_id"])
             ids += [np.append(x, np.uint32(end_id)) for x in cache.ids([text.decode() for text in texts])]
-            if sum(map(len, ids)) >= SEGMENT:
+            if (size := sum(map(len, ids))) >= SEGMENT:
                 yield row()
-                names, ids, segment = [], [], segment + 1
+                names, ids, inside = [], [], inside + size
         if ids:
             yield row()
 
@@ -134,15 +159,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     the ids as little-endian 32-bit integers.
     """
     stored = spark.read.parquet(path)
-    # Places follow from counts alone: one row for each part, then one for each segment.
-    counts = stored.select("part", "segment", "n_tokens")
+    # A segment knows its place in its part; one row for each written part gives the rest.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = counts.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).join(parts, "part")
-    starts = starts.select("part", "segment", (F.col("before") + F.col("inside")).alias("start"))
-    placed = stored.join(starts, ["part", "segment"]).select("start", "doc_ids", "lengths", "levels")
+    start = (F.col("before") + F.col("inside")).alias("start")
+    placed = stored.join(F.broadcast(parts), "part").select(start, "doc_ids", "lengths", "levels")
     kind = stored.schema["doc_ids"].dataType.elementType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
