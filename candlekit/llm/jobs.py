@@ -55,7 +55,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token ids, and list what the stored table holds for each."""
     path = new_work_dir(spark, "tokens")
     token_store.write_tokens(table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"), END_ID)
-    return token_store.read_tokens(spark, path).drop("ids")
+    return token_store.read_tokens(spark, path, with_ids=False)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

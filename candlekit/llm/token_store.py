@@ -152,11 +152,11 @@ def write_tokens(
     ordered.mapInArrow(run, schema).write.parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """One row per stored document: doc_id, start, n_tokens, ids_crc32, ids.
 
     ``start`` counts the ids of all documents before it. ``ids_crc32`` is the checksum of
-    the ids as little-endian 32-bit integers.
+    the ids as little-endian 32-bit integers. ``ids`` is left out unless ``with_ids``.
     """
     stored = spark.read.parquet(path)
     # A segment knows its place in its part; one row for each written part gives the rest.
@@ -174,15 +174,15 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ids = AddressableCodes([tuple(x.values()) for x in levels.as_py()]).all()
                 ends = np.cumsum([0, *lengths.as_py()], dtype=np.int64)
                 sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(ends, ends[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        doc_ids.values,
-                        pa.array(start.as_py() + ends[:-1]),
-                        pa.array(np.diff(ends)),
-                        pa.array(sums, pa.int64()),
-                        pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32)),
-                    ],
-                    ["doc_id", "start", "n_tokens", "ids_crc32", "ids"],
-                )
-
-    return placed.mapInArrow(run, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long, ids array<int>")
+                columns = {
+                    "doc_id": doc_ids.values,
+                    "start": pa.array(start.as_py() + ends[:-1]),
+                    "n_tokens": pa.array(np.diff(ends)),
+                    "ids_crc32": pa.array(sums, pa.int64()),
+                }
+                if with_ids:
+                    columns["ids"] = pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32))
+                yield pa.RecordBatch.from_pydict(columns)
+
+    schema = f"doc_id {kind}, start long, n_tokens long, ids_crc32 long"
+    return placed.mapInArrow(run, f"{schema}, ids array<int>" if with_ids else schema)
