@@ -18,6 +18,11 @@ def is_number(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
+def finite(c: Column) -> Column:
+    """``c``, or NULL where it is NaN or infinite."""
+    return F.when(F.abs(c) < float("inf"), c)
+
+
 def nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None)).otherwise(c)
 

@@ -58,9 +58,11 @@ def next_free_id(store: DataFrame) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def upsert(store: DataFrame, winners: DataFrame, first_id: int) -> DataFrame:
+def upsert(store: DataFrame, winners: DataFrame, first_id: int | None = None) -> DataFrame:
     """Insert new keys and overwrite the five values of matched keys.
 
+    New keys get ids from ``first_id`` up, or NULL ids when it is not given.
+
     ``winners`` holds one row per key (see :func:`feed_winners`). If both sides carry a
     ``version`` column, a winner only replaces a stored row whose version is older
     (a stored row without a version is always older). Output columns: the candle
@@ -92,7 +94,8 @@ def upsert(store: DataFrame, winners: DataFrame, first_id: int) -> DataFrame:
     if versioned:
         cols.append(F.when(take, F.col("_w_version")).otherwise(F.col("_s_version")).alias("version"))
     merged = j.select(*cols, stored.alias("_stored_flag"))
-    merged = with_new_ids(merged, first_id, ~F.col("_stored_flag")).drop("_stored_flag")
+    if first_id is not None:
+        merged = with_new_ids(merged, first_id, ~F.col("_stored_flag"))
     order = CANDLE_COLUMNS + (["version"] if versioned else [])
     return merged.select(*order)
 
@@ -101,11 +104,16 @@ def _extra(store: DataFrame, winners: DataFrame) -> list[str]:
     return ["version"] if "version" in store.columns and "version" in winners.columns else []
 
 
-def insert_new(store: DataFrame, winners: DataFrame, first_id: int) -> DataFrame:
-    """Add the winners whose key is not stored; stored rows stay exactly as they are."""
+def insert_new(store: DataFrame, winners: DataFrame, first_id: int | None = None) -> DataFrame:
+    """Add the winners whose key is not stored; stored rows stay exactly as they are.
+
+    New keys get ids from ``first_id`` up, or NULL ids when it is not given.
+    """
     cols = CANDLE_COLUMNS + _extra(store, winners)
     fresh = winners.join(store.select(*CANDLE_KEY), CANDLE_KEY, "left_anti")
-    fresh = with_new_ids(fresh.withColumn("id", F.lit(None).cast("bigint")), first_id)
+    fresh = fresh.withColumn("id", F.lit(None).cast("bigint"))
+    if first_id is not None:
+        fresh = with_new_ids(fresh, first_id)
     return store.select(*cols).unionByName(fresh.select(*cols))
 
 

@@ -35,8 +35,7 @@ def _span_label(seconds):
     ``seconds`` must be the column ``span_seconds``."""
     s = seconds
     return (
-        F.when(s < 0, F.lit("Error: end time is before start time"))
-        .when(s < 60, F.concat(s.cast("string"), F.lit(" seconds")))
+        F.when(s < 60, F.concat(s.cast("string"), F.lit(" seconds")))
         .when(
             s < 3600,
             F.concat(
@@ -62,6 +61,26 @@ def coverage_report(candles: DataFrame) -> DataFrame:
     return daily.withColumn("span_seconds", span).withColumn("span_label", _span_label(F.col("span_seconds")))
 
 
+def fetch_plan(symbols: DataFrame, candles: DataFrame) -> DataFrame:
+    """The (symbol, month) requests that would fill the trading dates ``symbols`` miss.
+
+    Trading dates are the weekdays on which any symbol has a candle. Each symbol's dates
+    form one array, bounded by the calendar, and are taken from the calendar's array.
+    """
+    day = F.to_date("timestamp")
+    weekday = ~F.dayofweek(day).isin(1, 7)
+    calendar = candles.where(weekday).agg(F.collect_set(day)).scalar()
+    held = candles.groupBy("symbol").agg(F.collect_set(day).alias("_held"))
+    wanted = symbols.select("symbol").distinct().join(held, "symbol", "left")
+    none = F.array().cast("array<date>")
+    missed = wanted.select("symbol", F.explode(F.array_except(calendar, F.coalesce("_held", none))).alias("_day"))
+    return missed.groupBy("symbol", F.date_format("_day", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("missing_days"),
+        F.min("_day").alias("first_missing"),
+        F.max("_day").alias("last_missing"),
+    )
+
+
 def month_slice(candles: DataFrame, as_of) -> DataFrame:
     """The candles of the calendar month of ``as_of``, labelled ``yyyy-MM``.
 
@@ -93,7 +112,8 @@ def feed_quality_summary(feed: DataFrame) -> DataFrame:
         any_nan = any_nan | F.coalesce(F.isnan(c), F.lit(False))
     inverted = is_number(F.col("high")) & is_number(F.col("low")) & (F.col("high") < F.col("low"))
     weekend = F.dayofweek("timestamp").isin(1, 7)
-    rows = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    # One shuffle on the key serves both the row and the key aggregate.
+    rows = feed.repartition("batch_id", "symbol", "timestamp").groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     rows = rows.select(
         "batch_id", "symbol", "timestamp", "received_at", "n",
         (F.col("n") * any_null.cast("int")).alias("null_n"),

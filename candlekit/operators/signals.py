@@ -7,9 +7,10 @@ differs. ``min_by`` inside a partial aggregate picks it, so no run is sorted who
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numbers import finite
 from ..functions.times import date_lit
 
 HIT_COLUMNS = ["hit_id", "strategy_id", "run_date", "symbol", "cross_trend", "detected_at"]
@@ -36,3 +37,28 @@ def signals_of_day(history: DataFrame, strategy_id: int, day) -> DataFrame:
     return history.where(
         (F.col("strategy_id") == strategy_id) & (F.col("date") == date_lit(day))
     ).select("symbol")
+
+
+def scorecard(history: DataFrame, bars: DataFrame, bars_held: int = 5) -> DataFrame:
+    """Per (strategy_id, cross_trend): signals, those with a price ``bars_held`` bars after
+    the signal's date, wins (the price went the signalled way) and the mean return in percent.
+
+    Bars without a finite close above 0 are left out. Entry and exit are found once per
+    symbol and date, before signals are joined.
+    """
+    w = Window.partitionBy("symbol").orderBy("bucket")
+    priced = bars.where(finite(F.col("close")) > 0).select(
+        "symbol", "bucket", "close", F.lead("close", bars_held).over(w).alias("_exit")
+    )
+    change = (F.col("_exit") - F.col("close")) * 100 / F.col("close")
+    returns = priced.groupBy("symbol", F.to_date("bucket").alias("date")).agg(
+        F.max_by(change, "bucket").alias("_return")
+    )
+    gain = F.col("_return")
+    won = ((F.col("cross_trend") == "up") & (gain > 0)) | ((F.col("cross_trend") == "down") & (gain < 0))
+    return history.join(returns, ["symbol", "date"], "left").groupBy("strategy_id", "cross_trend").agg(
+        F.count(F.lit(1)).alias("signals"),
+        F.count(gain).alias("priced"),
+        F.count(F.when(won, 1)).alias("wins"),
+        F.avg(gain).alias("avg_return_pct"),
+    )

@@ -27,8 +27,8 @@ from ..functions.times import (
     last_complete_date,
     ntz,
     parse_session,
-    session_filter,
 )
+from ..sources.partitioned import stage
 
 AVG_PLACES = 5
 RVOL_PLACES = 7
@@ -198,13 +198,15 @@ def average_volume_on_dates(candles: DataFrame, n: int, date, session: str = "mh
 def last_n_days(candles: DataFrame, n: int) -> DataFrame:
     """The candles on each symbol's ``n`` latest dates that have data.
 
-    The rank runs over distinct (symbol, date) pairs only; the candles are then kept with
-    a semi-join on (symbol, date), which spreads a busy symbol over its dates.
+    The rank runs over distinct (symbol, date) pairs only. They are stored first, so that
+    the semi-join knows their real size and leaves the candles where they are whenever
+    the pairs can be broadcast; otherwise the join spreads a busy symbol over its dates.
     """
     dated = candles.withColumn("_date", F.to_date("timestamp"))
     days = dated.select("symbol", "_date").distinct()
     w = Window.partitionBy("symbol").orderBy(F.col("_date").desc())
     keep = days.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
+    keep, _ = stage(keep, "latest-days")
     return dated.join(keep, ["symbol", "_date"], "left_semi").select(*candles.columns)
 
 
@@ -236,6 +238,8 @@ def latest_timestamps(candles: DataFrame) -> DataFrame:
     ).select("symbol", "latest_timestamp", "latest_date", "position")
 
 
-def session_volume_filter(candles: DataFrame, session: str) -> DataFrame:
-    """The candles of a session (``mh``: 09:31 to before 16:00; ``eh``: all)."""
-    return candles.where(session_filter(F.col("timestamp"), session))
+def for_symbols(figures: DataFrame, symbols: DataFrame) -> DataFrame:
+    """``figures`` (one row per symbol) for exactly the distinct ``symbols``: totals and
+    averages are 0 for a symbol without candles, ratios NULL."""
+    zeros = {c: 0 for c in figures.columns if c.startswith(("total", "avg"))}
+    return symbols.select("symbol").distinct().join(figures, "symbol", "left").fillna(zeros)

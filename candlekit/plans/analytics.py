@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import bars as bars_ops
 from ..operators import indicators, screens, volume
+from ..sources import listing
 from ..sources.tables import read_table
 
 AS_OF = "2025-03-12 15:00:00"
@@ -68,6 +69,12 @@ def volume_profile(spark: SparkSession, folder: str, n=DAYS, as_of=AS_OF) -> Dat
     return volume.volume_profile(candles(spark, folder), n, as_of)
 
 
+def watchlist_volume(spark: SparkSession, folder: str, n=DAYS, as_of=AS_OF) -> DataFrame:
+    """The volume profile of every symbol of the listed universe, zeros where it has no candles."""
+    universe = listing.filter_universe(read_table(spark, folder, "listings"))
+    return volume.for_symbols(volume_profile(spark, folder, n, as_of), universe)
+
+
 def last_n_days(spark: SparkSession, folder: str, n=DAYS) -> DataFrame:
     return volume.last_n_days(candles(spark, folder), n)
 
@@ -167,6 +174,11 @@ def gap_up(spark: SparkSession, folder: str, min_pct=5) -> DataFrame:
     return screens.gap_up(candles(spark, folder), min_pct)
 
 
+def gap_up_mh(spark: SparkSession, folder: str, min_pct=5) -> DataFrame:
+    """Opening gaps between market-hours bars."""
+    return screens.gap_up_bars(bars_ops.resample_bars(candles(spark, folder), "1d"), min_pct)
+
+
 def trend_screen_hourly(spark: SparkSession, folder: str, as_of=SCREEN_DATE, days=DAYS) -> DataFrame:
     """Sustained MACD trends on hourly market-hours bars over the last ``days`` days."""
     hourly = bars_ops.resample_bars(candles(spark, folder), "1h")

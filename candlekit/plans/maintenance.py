@@ -1,21 +1,27 @@
 """Candle table maintenance jobs over a folder of stored tables.
 
-Each job copies ``candle_store`` into a fresh candle table (the stored tables are the
-starting state and are never modified), applies its change through the table layer and
-returns the resulting table read back. ``work_dir`` defaults to a new folder below the
+Each job takes ``candle_store`` as its starting state, writes the changed candles as a new
+table (the stored tables are never modified) and returns that table read back. ``work_dir`` defaults to a new folder below the
 session's shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..functions.times import date_lit, ntz
+from ..operators import bars as bars_ops
 from ..operators import candles as candle_ops
 from ..operators import reports
+from ..operators.rows import write_rows
 from ..session import new_work_dir
 from ..sources import candle_table, checkpoint, intraday, lake
-from ..sources.tables import read_table
+from ..sources.partitioned import replace_partitions, stage, write_table
+from ..sources.tables import BARS, CANDLE_KEY, read_table
 
 EXPORT_AS_OF = "2025-03-12"
 
@@ -31,9 +37,9 @@ def _fresh_table(spark: SparkSession, folder: str, work: str) -> str:
 
 
 def _apply_feed(spark: SparkSession, folder: str, mode: str, work_dir: str | None) -> DataFrame:
-    work = _work(spark, work_dir, f"candle-{mode}")
-    table = _fresh_table(spark, folder, work)
-    candle_table.apply_batch(spark, table, read_table(spark, folder, "candle_feed"), mode=mode)
+    table = f"{_work(spark, work_dir, f'candle-{mode}')}/candles"
+    store, feed = read_table(spark, folder, "candle_store"), read_table(spark, folder, "candle_feed")
+    candle_table.create_merged(store, feed, table, mode)
     return candle_table.read(spark, table)
 
 
@@ -64,11 +70,23 @@ def intraday_payload_load(spark: SparkSession, folder: str, work_dir: str | None
     the latest fetch winning; the payloads that gave no candles are written next to the
     table as ``empty_payloads``."""
     work = _work(spark, work_dir, "intraday-load")
-    table = _fresh_table(spark, folder, work)
+    table = f"{work}/candles"
     payloads = read_table(spark, folder, "intraday_payloads")
-    intraday.payloads_without_candles(payloads).write.mode("overwrite").parquet(f"{work}/empty_payloads")
-    batch = intraday.payload_winners(intraday.flatten_intraday(payloads))
-    candle_table.apply_batch(spark, table, batch, mode="upsert")
+    flat, _ = stage(intraday.flatten_intraday(payloads), "payload-candles")  # documents are parsed once
+    intraday.payloads_without_candles(payloads, flat).write.mode("overwrite").parquet(f"{work}/empty_payloads")
+    candle_table.create_merged(read_table(spark, folder, "candle_store"), intraday.payload_winners(flat), table)
+    return candle_table.read(spark, table)
+
+
+def bulk_write_columns(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Write only the volumes of the vendor payloads into the candle store by key. Stored
+    candles keep their id and prices; new keys get an id and NULL prices."""
+    table = f"{_work(spark, work_dir, 'column-write')}/candles"
+    store = read_table(spark, folder, "candle_store")
+    flat = intraday.flatten_intraday(read_table(spark, folder, "intraday_payloads"))
+    batch = candle_ops.feed_winners(intraday.payload_winners(flat)).select(*CANDLE_KEY, "volume")
+    merged = write_rows(store, batch, CANDLE_KEY, "upsert")
+    candle_table.create(merged, table, candle_ops.next_free_id(store))
     return candle_table.read(spark, table)
 
 
@@ -88,7 +106,10 @@ def new_candles_since_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows after each symbol's newest stored candle (all rows of new symbols)."""
     store = read_table(spark, folder, "candle_store")
     feed = read_table(spark, folder, "candle_feed")
-    return candle_ops.rows_after_checkpoint(feed, checkpoint.latest_per_symbol(store))
+    # Stored first, so that the join knows the size of one row per symbol and the feed
+    # only moves when that is too large to broadcast.
+    latest, _ = stage(checkpoint.latest_per_symbol(store), "latest")
+    return candle_ops.rows_after_checkpoint(feed, latest)
 
 
 def feed_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +127,16 @@ def candle_lake_export(spark: SparkSession, folder: str, work_dir: str | None =
     return lake.read_lake(spark, path)
 
 
+def candle_lake_sync(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Export the candle store to a lake, load the vendor payloads into the candle table,
+    then carry new and corrected candles into the lake; read it back."""
+    work = _work(spark, work_dir, "lake-sync")
+    path = f"{work}/lake"
+    lake.write_lake(read_table(spark, folder, "candle_store"), path)
+    lake.sync_lake(spark, intraday_payload_load(spark, folder, f"{work}/load"), path)
+    return lake.read_lake(spark, path)
+
+
 def increment_bounds(spark: SparkSession, folder: str, as_of=EXPORT_AS_OF) -> DataFrame:
     return lake.increment_bounds(read_table(spark, folder, "candle_store"), as_of)
 
@@ -146,18 +177,16 @@ BAR_PARTS = ["bucket_date"]
 
 def create_bar_table(bars: DataFrame, table: str) -> None:
     """Write bars partitioned by the date of their bucket."""
-    from ..sources.partitioned import write_table
-
     write_table(bars.withColumn("bucket_date", F.to_date("bucket")), table, BAR_PARTS)
 
 
-def read_bar_table(spark: SparkSession, table: str) -> DataFrame:
-    from pyspark.sql import types as T
-
-    from ..sources.tables import BARS
-
+def read_bar_table(spark: SparkSession, table: str, first_day=None, last_day=None) -> DataFrame:
+    """The stored bars; with days given, only the partitions from ``first_day`` to ``last_day``."""
     schema = T.StructType([*BARS.fields, T.StructField("bucket_date", T.DateType())])
-    return spark.read.schema(schema).option("basePath", table).parquet(table).drop("bucket_date")
+    stored = spark.read.schema(schema).option("basePath", table).parquet(table)
+    if first_day is not None:
+        stored = stored.where(F.col("bucket_date").between(date_lit(first_day), date_lit(last_day)))
+    return stored.drop("bucket_date")
 
 
 def refresh_bars(
@@ -169,44 +198,12 @@ def refresh_bars(
     are rewritten; inside them, bars outside the widened range keep their stored values
     and a bucket without candles loses its bar.
     """
-    import datetime as dt
-
-    from ..functions.times import ntz
-    from ..operators import bars as bars_ops
-    from ..sources.partitioned import replace_partitions
-
     lo, hi = bars_ops.bucket_range(timeframe, start, end)
     fresh = bars_ops.bars_in_range(candles, timeframe, start, end)
     first_day, last_day = lo.date(), (hi - dt.timedelta(microseconds=1)).date()
     days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    stored = read_bar_table(spark, table).where(F.to_date("bucket").isin(days))
+    stored = read_bar_table(spark, table, first_day, last_day)
     bucket = F.col("bucket")
     outside = stored.where((bucket < ntz(lo)) | (bucket >= ntz(hi)))
     rows = outside.unionByName(fresh).withColumn("bucket_date", F.to_date("bucket"))
     replace_partitions(rows, table, BAR_PARTS, [{"bucket_date": d} for d in days], label="bars")
-
-
-# Reference SQL (DuckDB) for the candle values the feed jobs leave, ids left out because
-# new keys may take any unused id: the newest version per key, ties broken by the values.
-_FEED_WINNERS_SQL = """
-WITH r AS (
-  SELECT *, row_number() OVER (PARTITION BY symbol, timestamp ORDER BY received_at DESC, batch_id DESC,
-    open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
-    volume DESC NULLS LAST) AS rn
-  FROM candle_feed),
-w AS (SELECT symbol, timestamp, open, high, low, close, volume FROM r WHERE rn = 1)
-"""
-
-UPSERTED_VALUES_SQL = _FEED_WINNERS_SQL + """
-SELECT symbol, timestamp, open, high, low, close, volume FROM w
-UNION ALL
-SELECT s.symbol, s.timestamp, s.open, s.high, s.low, s.close, s.volume FROM candle_store s
-WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.symbol = s.symbol AND w.timestamp = s.timestamp)
-"""
-
-INSERTED_VALUES_SQL = _FEED_WINNERS_SQL + """
-SELECT symbol, timestamp, open, high, low, close, volume FROM candle_store
-UNION ALL
-SELECT w.symbol, w.timestamp, w.open, w.high, w.low, w.close, w.volume FROM w
-WHERE NOT EXISTS (SELECT 1 FROM candle_store s WHERE s.symbol = w.symbol AND s.timestamp = w.timestamp)
-"""

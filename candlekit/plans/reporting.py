@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import bars as bars_ops
 from ..functions.times import as_date
 from ..operators import reports, volume
+from ..sources import listing
 from ..sources.tables import read_table
 
 
@@ -24,6 +25,12 @@ def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.coverage_report(read_table(spark, folder, "candle_store"))
 
 
+def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor requests that would fill the candle gaps of the listed universe."""
+    universe = listing.filter_universe(read_table(spark, folder, "listings"))
+    return reports.fetch_plan(universe, read_table(spark, folder, "candle_store"))
+
+
 def month_slice(spark: SparkSession, folder: str, as_of="2025-02-14 10:00:00") -> DataFrame:
     return reports.month_slice(read_table(spark, folder, "candle_store"), as_of)
 

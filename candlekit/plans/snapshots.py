@@ -20,6 +20,7 @@ from ..session import new_work_dir
 from ..sources import outbox, partitioned
 from ..sources.pages import extract_holder_pairs as pairs_of_pages
 from ..sources.tables import HOLDINGS, SIGNALS, read_table
+from .history import daily_history
 
 SIGNAL_PARTS = ["strategy_id", "date"]
 HOLDING_PARTS = ["strategy_id", "snapshot_date"]
@@ -96,6 +97,34 @@ def signal_store(spark: SparkSession, folder: str, work_dir: str | None = None)
     return read_signal_table(spark, table)
 
 
+def gap_signal_snapshot(
+    spark: SparkSession, folder: str, strategy_id: int = 4, date=RUN_DATE, min_pct=5, work_dir: str | None = None
+) -> DataFrame:
+    """Screen one date for opening gaps and store the symbols found as its signals."""
+    table = _signal_work_table(spark, folder, work_dir, "gap-snapshot")
+    found = screens.gap_up(read_table(spark, folder, "candle_store"), min_pct, date)
+    replace_signal_slice(table, found.select("symbol", F.lit("up").alias("cross_trend")), strategy_id, date)
+    return read_signal_table(spark, table)
+
+
+def trend_signal_backfill(
+    spark: SparkSession, folder: str, strategy_id: int = 1, band=(5, 500), days: int = 14,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Store the trend screen's signals for every date of the daily history, each date
+    screened as if it were the last one."""
+    table = _signal_work_table(spark, folder, work_dir, "trend-backfill")
+    bars = daily_history(spark, folder)
+    flags = indicators.cross_flags(indicators.macd(bars))
+    found = screens.trends_by_date(bars, flags, band, days).withColumn("strategy_id", F.lit(int(strategy_id)))
+    dates = bars.select(F.to_date("bucket")).distinct().collect()  # bounded by the calendar
+    partitioned.replace_partitions(
+        found.select(*SIGNALS.fieldNames()), table, SIGNAL_PARTS,
+        [{"strategy_id": int(strategy_id), "date": d[0]} for d in dates], label="signals",
+    )
+    return read_signal_table(spark, table)
+
+
 def trend_signals(candles: DataFrame, as_of, band=(5, 500), lookback=(2, "weeks")) -> DataFrame:
     """Sustained MACD crossovers on daily bars of symbols whose latest close is in
     ``band``: (symbol, cross_trend). One plan keyed by symbol after the bar aggregate."""
@@ -180,6 +209,28 @@ def ownership_snapshot(
     return read_holdings_table(spark, table)
 
 
+def evening_snapshot_run(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Replay every evening: store the screener's hits, then replace the ownership snapshot
+    of each strategy and date that has pages. Pages that can't be used are reported next to
+    the tables. Returns every stored signal with its figures."""
+    work = _work(spark, work_dir, "evening")
+    history = signal_store(spark, folder, work)
+    table = f"{work}/holdings"
+    create_holdings_table(read_table(spark, folder, "holdings"), table)
+    chosen, _ = partitioned.stage(
+        holding_ops.holdings_of_runs(history, read_table(spark, folder, "holder_pages")), "evening-pages"
+    )
+    ok = F.col("status_label") == "ok"
+    chosen.where(~ok).write.mode("overwrite").parquet(f"{work}/page_report")
+    rows = chosen.where(ok).withColumn("snapshot_date", F.col("run_day"))
+    runs = chosen.select("strategy_id", "run_day").distinct().collect()  # strategies x days
+    partitioned.replace_partitions(
+        rows.select(*HOLDINGS.fieldNames(), "snapshot_date"), table, HOLDING_PARTS,
+        [{"strategy_id": r.strategy_id, "snapshot_date": r.run_day} for r in runs], label="holdings",
+    )
+    return holding_ops.signal_ownership(history, read_holdings_table(spark, table))
+
+
 def signal_ownership_report(spark: SparkSession, folder: str) -> DataFrame:
     return holding_ops.signal_ownership(
         read_table(spark, folder, "signal_history"), read_table(spark, folder, "holdings")

@@ -14,6 +14,7 @@ no effect on newer data.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from ..operators import candles as ops
 from ..session import remove_own_folder
-from .partitioned import read_table, replace_partitions, stage, write_table
+from .partitioned import clustered, read_table, replace_partitions, stage
 from .tables import CANDLE_COLUMNS, CANDLES
 
 VERSION = T.StructType(
@@ -50,14 +51,29 @@ def next_id(spark: SparkSession, table: str) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def create(candles: DataFrame, table: str) -> None:
-    """Write ``candles`` (the candle columns) as a new candle table at ``table``."""
+def create(candles: DataFrame, table: str, first_id: int = 0) -> None:
+    """Write ``candles`` (the candle columns, maybe ``version``) as a new candle table.
+
+    Rows without an id get one from ``first_id`` up. They are numbered after the rows
+    are clustered, in the task that writes them, so a retried task can't repeat an id.
+    """
     spark = candles.sparkSession
-    rows = candles.select(*CANDLE_COLUMNS).withColumn("version", F.lit(None).cast(VERSION))
-    rows = rows.withColumn("date", F.to_date("timestamp"))
-    top = candles.agg(F.max("id")).first()[0]
-    write_table(rows, table, ["date"])
-    _record_max_id(spark, table, top, "base")
+    rows = candles if "version" in candles.columns else unversioned(candles)
+    rows = clustered(rows.withColumn("date", F.to_date("timestamp")), ["date"])
+    ops.with_new_ids(rows, first_id).write.mode("overwrite").partitionBy("date").parquet(table)
+    _record_max_id(spark, table, read(spark, table).agg(F.max("id")).first()[0], "base")
+
+
+def unversioned(candles: DataFrame) -> DataFrame:
+    """The candle columns with an empty version, which any feed row replaces."""
+    return candles.select(*CANDLE_COLUMNS, F.lit(None).cast(VERSION).alias("version"))
+
+
+def create_merged(candles: DataFrame, batch: DataFrame, table: str, mode: str = "upsert") -> None:
+    """Write ``candles`` with a feed batch applied to them as a new candle table, in one
+    write. ``mode`` is as in :func:`apply_batch`."""
+    merged = _merge(unversioned(candles), batch, mode)
+    create(merged, table, ops.next_free_id(candles))
 
 
 def read_versioned(spark: SparkSession, table: str) -> DataFrame:
@@ -75,36 +91,38 @@ def _feed_batch(batch: DataFrame) -> DataFrame:
     )
 
 
+def _merge(current: DataFrame, batch: DataFrame, mode: str, first_id: int | None = None) -> DataFrame:
+    winners = _feed_batch(batch)
+    if mode == "upsert":
+        return ops.upsert(current, winners, first_id)
+    if mode == "insert":
+        return ops.insert_new(current, winners, first_id)
+    if mode == "update":
+        return ops.update_existing(current, winners)
+    raise ValueError(f"unknown mode {mode!r}")
+
+
 def apply_batch(
     spark: SparkSession,
     table: str,
     batch: DataFrame,
     mode: str = "upsert",
     label: str | None = None,
-) -> int:
-    """Apply a feed batch to the table; returns the number of touched date partitions.
+) -> list[dt.date]:
+    """Apply a feed batch to the table; returns the touched dates.
 
     ``mode`` is ``upsert`` (insert new keys, overwrite matched ones), ``insert`` (new
     keys only) or ``update`` (matched keys only). ``batch`` has the feed columns; the
     winner per key is the newest version. An empty batch changes nothing. The merged
     partitions are staged in a folder of their own, which is removed after the swap.
     """
-    if mode not in ("upsert", "insert", "update"):
-        raise ValueError(f"unknown mode {mode!r}")
-    winners = _feed_batch(batch)
     # The touched dates come from the feed's timestamp column alone (a narrow scan),
     # not from the winners, so the winner aggregate runs once, inside the merge.
     dates = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
     if not dates:
-        return 0
+        return []
     current = read_versioned(spark, table).where(F.col("date").isin(dates)).drop("date")
-    first = next_id(spark, table)
-    if mode == "upsert":
-        merged = ops.upsert(current, winners, first)
-    elif mode == "insert":
-        merged = ops.insert_new(current, winners, first)
-    else:
-        merged = ops.update_existing(current, winners)
+    merged = _merge(current, batch, mode, next_id(spark, table))
     merged = merged.select(*CANDLE_COLUMNS, "version").withColumn("date", F.to_date("timestamp"))
     staged, staged_path = stage(merged, "candles")
     summary = staged.agg(F.max("id"), F.collect_set("date")).first()
@@ -115,7 +133,7 @@ def apply_batch(
         present=[(d,) for d in dates],
     )
     remove_own_folder(spark, staged_path)
-    return len(dates)
+    return dates
 
 
 def delete_where(spark: SparkSession, table: str, condition: Column) -> DataFrame:

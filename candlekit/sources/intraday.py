@@ -53,10 +53,13 @@ def flatten_intraday(payloads: DataFrame) -> DataFrame:
     return typed.where(F.col("timestamp").isNotNull())
 
 
-def payloads_without_candles(payloads: DataFrame) -> DataFrame:
-    """The payloads that give no candle: NULL, unparsable, or with no valid entry."""
-    flat = flatten_intraday(payloads).select("payload_id").distinct()
-    return payloads.join(flat, "payload_id", "left_anti").select("payload_id", "symbol", "month")
+def payloads_without_candles(payloads: DataFrame, flat: DataFrame | None = None) -> DataFrame:
+    """The payloads that give no candle: NULL, unparsable, or with no valid entry.
+
+    ``flat`` may pass the payloads' candles if they are stored already.
+    """
+    given = (flatten_intraday(payloads) if flat is None else flat).select("payload_id").distinct()
+    return payloads.select("payload_id", "symbol", "month").join(given, "payload_id", "left_anti")
 
 
 def payload_winners(flat: DataFrame) -> DataFrame:

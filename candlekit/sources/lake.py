@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.times import date_lit, previous_weekday
-from .partitioned import clustered, stage
-from .tables import CANDLE_COLUMNS, CANDLE_KEY, CANDLES
+from .partitioned import clustered, replace_partitions, stage
+from .tables import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, CANDLES
 
 PARTITIONS = ["year", "month", "day"]
 LAKE_SCHEMA = T.StructType(
@@ -63,6 +63,31 @@ def lake_dates_filter(days: list[dt.date]):
     return day.isin([d.year * 10000 + d.month * 100 + d.day for d in days])
 
 
+def _date_digests(candles: DataFrame) -> DataFrame:
+    """Per candle date: row count and two order-free digests of keys and values."""
+    row = F.xxhash64(*CANDLE_KEY, *CANDLE_VALUES, *[F.col(c).isNull() for c in CANDLE_VALUES])
+    return candles.groupBy(F.to_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(row).alias("x"), F.sum(row.cast("decimal(20,0)")).alias("s")
+    )
+
+
+def sync_lake(spark: SparkSession, candles: DataFrame, lake: str) -> list[dt.date]:
+    """Make the lake hold exactly ``candles``; returns the dates that were rewritten.
+
+    Dates are compared by digests of their rows, so no candle is shuffled to find the
+    changes, and only the partitions of dates that differ are rewritten.
+    """
+    ours, theirs = _date_digests(candles), _date_digests(read_lake(spark, lake))
+    same = ours.join(theirs, ["date", "n", "x", "s"], "left_semi").select("date")
+    changed = ours.select("date").union(theirs.select("date")).distinct().join(same, "date", "left_anti")
+    days = [r[0] for r in changed.collect()]  # bounded by the calendar
+    if days:
+        rows = with_date_parts(candles.where(F.to_date("timestamp").isin(days)))
+        touched = [{"year": d.year, "month": d.month, "day": d.day} for d in days]
+        replace_partitions(rows, lake, PARTITIONS, touched, label="lake")
+    return days
+
+
 def increment_bounds(candles: DataFrame, as_of) -> DataFrame:
     """The id bounds of the next export, as one row.
 

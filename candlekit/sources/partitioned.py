@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..session import new_work_dir, remove_own_folder
+from ..session import new_work_dir, path_exists, remove_own_folder
 
 
 def _value_text(value) -> str:
@@ -30,10 +30,10 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Range-partition rows on the partition columns (then ``symbol`` when present)
     before a partitioned write: each task writes a contiguous run of partitions, so the
     file count follows the data size rather than tasks times partitions, and a large
-    partition is still split across tasks by symbol."""
+    partition is still split across tasks by symbol. Adaptive execution merges ranges
+    that turn out small."""
     keys = list(partition_by) + (["symbol"] if "symbol" in df.columns else [])
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys)
+    return df.repartitionByRange(*keys)
 
 
 def write_table(df: DataFrame, table: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
@@ -91,7 +91,8 @@ def replace_partitions(
     empty = spark.createDataFrame([], new_rows.select(*data_cols).schema)
     for spec in touched:
         key = tuple(_value_text(spec[c]) for c in partition_by)
-        if key not in present:
-            empty.write.mode("overwrite").parquet(partition_path(table, {c: spec[c] for c in partition_by}))
+        emptied = partition_path(table, {c: spec[c] for c in partition_by})
+        if key not in present and path_exists(spark, emptied):
+            empty.write.mode("overwrite").parquet(emptied)
     if path is not None:
         remove_own_folder(spark, path)

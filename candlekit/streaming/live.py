@@ -1,61 +1,31 @@
 """Live aggregates over the candle feed stream.
 
-``stream_daily_volume`` keeps each (symbol, date)'s volume where a resent candle
-replaces its earlier version: a state per (symbol, date) holds the current version of
-each minute (at most one entry per minute of the day, whatever the data volume), kept by
-``applyInPandasWithState``. ``stream_latest_timestamps`` is a plain streaming ``max``.
-
-Both emit updated rows per micro-batch into an output folder, one sub-folder per epoch
-written in overwrite mode, so a replayed epoch replaces its own output. The current
-result is the newest row per key across epochs.
+``stream_daily_volume`` upserts each micro-batch into a candle table, where a resent candle
+replaces its earlier version, and then recomputes the volumes of the dates the batch
+touched. Nothing is kept in streaming state, and neither restarts, replays nor a new
+checkpoint change the result.
+
+``stream_latest_timestamps`` is a plain streaming ``max``. It emits updated rows per
+micro-batch into an output folder, one sub-folder per epoch written in overwrite mode, so
+a replayed epoch replaces its own output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
+from ..operators.volume import daily_volume
+from ..session import path_exists
+from ..sources import candle_table
+from ..sources.partitioned import read_table, replace_partitions
+from ..sources.tables import CANDLES
 from .ingest import feed_stream
 
-DAY_OUTPUT = "symbol string, date date, volume long"
-DAY_STATE = "minutes array<string>, received array<long>, batches array<long>, volumes array<long>"
-
-
-def _day_volume_function():
-    """The per-(symbol, date) state function, built as a closure so that it travels to
-    the Python workers by value."""
-
-    def _day_volume(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches]
-        if state.exists:
-            minutes, received, batch_ids, volumes = state.get
-            frames.insert(
-                0,
-                pd.DataFrame(
-                    {"minute": list(minutes), "rec": list(received), "bat": list(batch_ids),
-                     "volume": pd.array(list(volumes), dtype="Int64")}
-                ),
-            )
-        rows = pd.concat(frames, ignore_index=True)
-        rows["volume"] = rows["volume"].astype("Int64")
-        current = rows.sort_values(["minute", "rec", "bat"], kind="stable").drop_duplicates("minute", keep="last")
-        known = current["volume"].dropna()
-        total = int(known.sum()) if len(known) else None
-        state.update(
-            (
-                current["minute"].tolist(),
-                [int(x) for x in current["rec"]],
-                [int(x) for x in current["bat"]],
-                [None if pd.isna(v) else int(v) for v in current["volume"]],
-            )
-        )
-        yield pd.DataFrame({"symbol": [key[0]], "date": [key[1]], "volume": pd.array([total], dtype="Int64")})
-
-    return _day_volume
+DAY_VOLUMES = T.StructType(
+    [T.StructField("symbol", T.StringType()), T.StructField("volume", T.LongType()), T.StructField("date", T.DateType())]
+)
 
 
 def _epoch_writer(output_dir: str):
@@ -71,21 +41,23 @@ def stream_daily_volume(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Consume the feed files present now and emit updated (symbol, date) volumes."""
-    feed = feed_stream(spark, source_dir, max_files_per_trigger)
-    rows = feed.select(
-        "symbol",
-        F.to_date("timestamp").alias("date"),
-        F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("minute"),
-        F.unix_micros("received_at").alias("rec"),
-        F.col("batch_id").alias("bat"),
-        "volume",
-    )
-    updates = rows.groupBy("symbol", "date").applyInPandasWithState(
-        _day_volume_function(), DAY_OUTPUT, DAY_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    """Consume the feed files present now and update each touched (symbol, date) volume.
+
+    ``output_dir`` holds the candles' current versions and the volumes, both by date.
+    """
+    candles, volumes = f"{output_dir.rstrip('/')}/candles", f"{output_dir.rstrip('/')}/volumes"
+    if not path_exists(spark, candles):
+        candle_table.create(spark.createDataFrame([], CANDLES), candles)
+
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        dates = candle_table.apply_batch(spark, candles, batch)
+        if dates:
+            current = candle_table.read_versioned(spark, candles).where(F.col("date").isin(dates))
+            fresh = daily_volume(current.drop("date")).select(*DAY_VOLUMES.fieldNames())
+            replace_partitions(fresh, volumes, ["date"], label="volumes", present=[(d,) for d in dates])
+
     query = (
-        updates.writeStream.outputMode("update").foreachBatch(_epoch_writer(output_dir))
+        feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(update)
         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     )
     query.awaitTermination()
@@ -106,9 +78,9 @@ def stream_latest_timestamps(
 
 
 def current_daily_volume(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The newest emitted volume per (symbol, date)."""
-    out = spark.read.schema(DAY_OUTPUT + ", epoch long").parquet(f"{output_dir.rstrip('/')}/batch-*")
-    return out.groupBy("symbol", "date").agg(F.max_by("volume", "epoch").alias("volume"))
+    """The volume of each (symbol, date) seen so far."""
+    volumes = read_table(spark, f"{output_dir.rstrip('/')}/volumes", DAY_VOLUMES)
+    return volumes.select("symbol", "date", "volume")
 
 
 def current_latest_timestamps(spark: SparkSession, output_dir: str) -> DataFrame:

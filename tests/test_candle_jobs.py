@@ -15,6 +15,31 @@ from compare import assert_same_rows, duck, rows
 
 VALUES = ["symbol", "timestamp", "open", "high", "low", "close", "volume"]
 
+# Reference SQL (DuckDB) for the candle values the feed jobs leave, ids left out because
+# new keys may take any unused id: the newest version per key, ties broken by the values.
+FEED_WINNERS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, timestamp ORDER BY received_at DESC, batch_id DESC,
+    open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
+    volume DESC NULLS LAST) AS rn
+  FROM candle_feed),
+w AS (SELECT symbol, timestamp, open, high, low, close, volume FROM r WHERE rn = 1)
+"""
+
+UPSERTED_VALUES_SQL = FEED_WINNERS_SQL + """
+SELECT symbol, timestamp, open, high, low, close, volume FROM w
+UNION ALL
+SELECT s.symbol, s.timestamp, s.open, s.high, s.low, s.close, s.volume FROM candle_store s
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.symbol = s.symbol AND w.timestamp = s.timestamp)
+"""
+
+INSERTED_VALUES_SQL = FEED_WINNERS_SQL + """
+SELECT symbol, timestamp, open, high, low, close, volume FROM candle_store
+UNION ALL
+SELECT w.symbol, w.timestamp, w.open, w.high, w.low, w.close, w.volume FROM w
+WHERE NOT EXISTS (SELECT 1 FROM candle_store s WHERE s.symbol = w.symbol AND s.timestamp = w.timestamp)
+"""
+
 
 def _ids_ok(spark, folder, table):
     stored = {(r.symbol, r.timestamp): r.id for r in read_table(spark, folder, "candle_store").collect()}
@@ -29,13 +54,13 @@ def _ids_ok(spark, folder, table):
 def test_upsert_values_and_ids(spark, data_root, which):
     folder = str(data_root / which)
     table = maintenance.candle_upsert(spark, folder)
-    assert_same_rows(table.select(*VALUES), duck(folder, maintenance.UPSERTED_VALUES_SQL))
+    assert_same_rows(table.select(*VALUES), duck(folder, UPSERTED_VALUES_SQL))
     _ids_ok(spark, folder, table)
 
 
 def test_insert_new_values_and_ids(spark, sf_dir):
     table = maintenance.candle_insert_new(spark, sf_dir)
-    assert_same_rows(table.select(*VALUES), duck(sf_dir, maintenance.INSERTED_VALUES_SQL))
+    assert_same_rows(table.select(*VALUES), duck(sf_dir, INSERTED_VALUES_SQL))
     _ids_ok(spark, sf_dir, table)
 
 

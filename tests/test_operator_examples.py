@@ -84,7 +84,7 @@ def test_candle_table_laws(spark):
     assert len(first) == 3 and len({r[0] for r in first}) == 3
     candle_table.apply_batch(spark, table, batch)
     assert sorted(tuple(r) for r in candle_table.read(spark, table).collect()) == first
-    assert candle_table.apply_batch(spark, table, batch.limit(0)) == 0
+    assert candle_table.apply_batch(spark, table, batch.limit(0)) == []
     older = batch.withColumn("received_at", F.lit(dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)))
     candle_table.apply_batch(spark, table, older.withColumn("close", F.lit(99.0)))
     assert sorted(tuple(r) for r in candle_table.read(spark, table).collect()) == first
