@@ -11,13 +11,15 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .rows import stage
 
-#: Rows that a task orders at once, and targets at most: beyond their product tasks grow.
-ROWS_PER_CELL, MOST_CELLS = 500_000, 4096
+#: Rows that a task orders at once; beyond the product with MOST tasks grow.
+ROWS_PER_CELL = 500_000
+#: Sources and targets at most, so the matrix has a bounded size however many rows there are.
+MOST = 1024
 
 
 def communication_matrix(have: list[int], want: list[int], seed: int = 0) -> np.ndarray:
@@ -41,10 +43,10 @@ def _hypergeometric(u: float, good: int, bad: int, drawn: int) -> int:
         return low
     total = good + bad
     mean = drawn * good / total
-    reach = 12 * (mean * (bad / total) * ((total - drawn) / max(total - 1, 1))) ** 0.5 + 30
+    reach = 10 * (mean * (bad / total) * ((total - drawn) / max(total - 1, 1))) ** 0.5 + 30
     low, high = max(low, int(mean - reach)), min(high, int(mean + reach))
     k = np.arange(low, high, dtype=float)  # each count's probability follows from the one before
-    log_p = np.append(0, np.cumsum(np.log((good - k) * (drawn - k)) - np.log((k + 1) * (bad - drawn + k + 1))))
+    log_p = np.append(0, np.cumsum(np.log((good - k) / (k + 1) * ((drawn - k) / (bad - drawn + k + 1)))))
     chance = np.cumsum(np.exp(log_p - log_p.max()))
     return low + int(np.searchsorted(chance, u * chance[-1], side="right"))
 
@@ -65,7 +67,7 @@ def uniform_shards(rows: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame
     staged = stage(
         kept.select(
             F.struct("*").alias("row"),
-            F.spark_partition_id().alias("source"),
+            (F.spark_partition_id() % MOST).alias("source"),
             F.rand(seed).alias("deal"),
             F.rand(seed + 1).alias("place"),
         ),
@@ -76,26 +78,37 @@ def uniform_shards(rows: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame
     total = sum(n for _, n in have)
     cells = []
     for shard, size in enumerate(_even(total, shards)):
-        parts = max(1, min(-(-size // ROWS_PER_CELL), MOST_CELLS // shards))
+        parts = max(1, min(-(-size // ROWS_PER_CELL), MOST // shards))
         for part, n in enumerate(_even(size, parts)):
             cells.append((shard, n, sum(_even(size, parts)[:part])))
     matrix = communication_matrix([n for _, n in have], [n for _, n, _ in cells], seed)
     ends = {str(source): row.cumsum().tolist() for (source, _), row in zip(have, matrix)}
-    plan = spark.range(1).select(
-        F.explode(F.from_json(F.lit(json.dumps(ends)), "map<string,array<bigint>>")).alias("source", "ends")
-    ).withColumn("source", F.col("source").cast("int"))
+    width = max(1, total // max(1, matrix.size))
+    runs = _runs(spark, ends, width)
     places = F.from_json(
         F.lit(json.dumps([{"shard": shard, "before": before} for shard, _, before in cells])),
         "array<struct<shard:int,before:bigint>>",
     )
 
     dealt = staged.withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("deal", "place")))
-    dealt = dealt.join(plan, "source").withColumn("cell", _first_at_least(F.col("ends"), F.col("rank")))
+    dealt = dealt.withColumn("block", F.floor(F.col("rank") / width)).join(F.broadcast(runs), ["source", "block"])
+    dealt = dealt.filter("rank > after AND rank <= upto")
     moved = dealt.withColumn("at", F.row_number().over(Window.partitionBy("cell").orderBy("place", "deal")) - 1)
     target = F.element_at(places, F.col("cell") + 1)
     return moved.select("row.*", target["shard"].alias("shard"), (target["before"] + F.col("at")).alias("slot"))
 
 
-def _first_at_least(ends: Column, rank: Column) -> Column:
-    """Index of the first running total that reaches ``rank``."""
-    return F.size(F.filter(ends, lambda end: end < rank))
+def _runs(spark: SparkSession, ends: dict[str, list[int]], width: int) -> DataFrame:
+    """(source, block, cell, after, upto): the ranks that a source deals to each cell.
+
+    A run has one row for each block of ``width`` ranks that it touches, so a rank finds its
+    run by an equality join on the block. There are at most about two rows for each entry of
+    the matrix.
+    """
+    sources = spark.range(1).select(
+        F.explode(F.from_json(F.lit(json.dumps(ends)), "map<string,array<bigint>>")).alias("source", "ends")
+    )
+    run = F.transform("ends", lambda end, i: F.struct(F.coalesce(F.get("ends", i - 1), F.lit(0)).alias("after"), end.alias("upto")))
+    runs = sources.select(F.col("source").cast("int"), F.posexplode(run).alias("cell", "run")).select("source", "cell", "run.*")
+    blocks = F.sequence(F.floor((F.col("after") + 1) / width), F.floor(F.col("upto") / width))
+    return runs.filter("upto > after").withColumn("block", F.explode(blocks))
