@@ -12,11 +12,14 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .rows import WORD_BYTES, numbered, text_slices
+from .rows import WORD_BYTES, numbered, text_slices, without
+
+#: A word with what lies before it, or what follows the last word.
+PIECE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*+[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++|(?s:.++)$"
 
 #: Item words in one automaton, about 400 MB in each Python worker. More items are split
 #: over several automata, each with its own pass over the documents.
@@ -123,18 +126,20 @@ class ItemAutomaton:
 
 
 def _automata(items: DataFrame, id_col: str, text_col: str, window: int) -> list:
-    """Broadcast automata of at most WORDS_PER_AUTOMATON words each, or of one longer item."""
+    """Broadcast automata of at most WORDS_PER_AUTOMATON words each, or of one longer item.
+
+    Items arrive one partition at a time, and each automaton leaves before the next begins.
+    """
     texts = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(text_col).cast("string"))
-    groups, size = [[]], 0
-    for name, text in texts.toLocalIterator():  # one partition at a time
+    context, automata, group, size = items.sparkSession.sparkContext, [], [], 0
+    for name, text in texts.toLocalIterator():
         words = (text or "").encode().translate(WORD_BYTES).split()
-        if size + len(words) > WORDS_PER_AUTOMATON and groups[-1]:
-            groups.append([])
-            size = 0
-        groups[-1].append((name, words))
+        if size + len(words) > WORDS_PER_AUTOMATON and group:
+            automata.append(context.broadcast(ItemAutomaton(group, window)))
+            group, size = [], 0
+        group.append((name, words))
         size += len(words)
-    context = items.sparkSession.sparkContext
-    return [context.broadcast(ItemAutomaton(group, window)) for group in groups]
+    return [*automata, context.broadcast(ItemAutomaton(group, window))]
 
 
 def _passages(rows: DataFrame, automaton) -> DataFrame:
@@ -169,6 +174,13 @@ def _matches(rows: DataFrame, items: DataFrame, window: int, item_id: str, item_
     return every.groupBy("row", "doc_id").agg(F.max("n_words").alias("n_words"), *joined)
 
 
+def _spans(hits: Column) -> Column:
+    """The runs of consecutive positions in ``hits``, as (start, end), end exclusive."""
+    starts = F.filter(hits, lambda word, i: ~F.get(hits, i - 1).eqNullSafe(word - 1))
+    stops = F.filter(hits, lambda word, i: ~F.get(hits, i + 1).eqNullSafe(word + 1))
+    return F.zip_with(starts, stops, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
+
+
 def benchmark_matches(
     docs: DataFrame,
     items: DataFrame,
@@ -192,8 +204,6 @@ def benchmark_matches(
     )
     found = _matches(rows, items, window, item_id, item_text)
     n_hit = F.size("hits").cast("long")
-    starts = F.filter("hits", lambda word, i: ~F.get("hits", i - 1).eqNullSafe(word - 1))
-    stops = F.filter("hits", lambda word, i: ~F.get("hits", i + 1).eqNullSafe(word + 1))
     return found.select(
         "doc_id",
         "n_words",
@@ -201,7 +211,7 @@ def benchmark_matches(
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         ((n_hit > 0) & (limit * n_hit >= F.col("n_words"))).alias("contaminated"),
-        F.zip_with(starts, stops, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end"))).alias("spans"),
+        _spans(F.col("hits")).alias("spans"),
     )
 
 
@@ -229,7 +239,42 @@ def drop_contaminated(
                 yield part.filter(pa.array([clean(len(automaton.value.match(x)[0]), len(x)) for x in words], pa.bool_()))
 
         return docs.mapInArrow(run, schema)
-    rows = numbered(docs, "decontamination-rows")
-    found = _matches(rows.select("row", F.lit(0).alias("doc_id"), F.col("doc")[text_col].alias("text")), items, window, item_id, item_text)
+    rows, found = _judged(docs, items, window, text_col, item_id, item_text)
     bad = found.filter((F.size("hits") > 0) & (limit * F.size("hits") >= F.col("n_words")))
-    return rows.join(bad.select("row"), "row", "left_anti").select("doc.*")
+    return without(rows, bad)
+
+
+def _judged(
+    docs: DataFrame, items: DataFrame, window: int, text_col: str, item_id: str, item_text: str
+) -> tuple[DataFrame, DataFrame]:
+    """The ``numbered`` documents, and for each row its n_words and hits."""
+    rows = numbered(docs, "decontamination-rows")
+    texts = rows.select("row", F.lit(0).alias("doc_id"), F.col("doc")[text_col].alias("text"))
+    return rows, _matches(texts, items, window, item_id, item_text)
+
+
+def remove_passages(
+    docs: DataFrame,
+    items: DataFrame,
+    window: int = 13,
+    limit: int = 20,
+    text_col: str = "text",
+    item_id: str = "item_id",
+    item_text: str = "text",
+) -> DataFrame:
+    """``docs`` without the contaminated ones, and with every other hit run of words cut out.
+
+    Each word goes with the white space and signs before it. Texts without a hit, null and
+    empty ones stay as they are.
+    """
+    rows, found = _judged(docs, items, window, text_col, item_id, item_text)
+    hit = found.filter(F.size("hits") > 0).select("row", "n_words", "hits")
+    joined = rows.join(hit, "row", "left").filter(F.isnull("hits") | (limit * F.size("hits") < F.col("n_words")))
+    text, spans = F.col("doc")[text_col], _spans(F.col("hits"))
+    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+    # What stays lies between the end of one run and the start of the next.
+    starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda span: span["end"]))
+    ends = F.concat(F.transform(spans, lambda span: span["start"]), F.array(F.size(pieces)))
+    kept = F.zip_with(starts, ends, lambda a, b: F.array_join(F.slice(pieces, a + 1, b - a), ""))
+    cut = F.when(F.isnull("hits"), text).otherwise(F.array_join(kept, ""))
+    return joined.select(*[cut.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -24,9 +24,20 @@ def test_benchmark_words_in_any_window(spark, odd, empty, monkeypatch):
         assert {r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()} == {2, 4, 5}
         assert decontaminate.drop_contaminated(odd, items).columns == odd.columns
         assert decontaminate.benchmark_matches(empty, items).count() == 0
+        cut = {r.doc_id: r.text for r in decontaminate.remove_passages(docs, items).collect()}
+        assert cut == {2: texts[2], 4: None, 5: "z " * 49 + "z"}
     assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == 6
 
 
+def test_hit_runs_are_cut_out_of_long_texts(spark, odd):
+    plain = "Ä-word, next!\n" * 100
+    docs = spark.createDataFrame([(1, f"{plain}(Tiny  ITEM) {plain}tiny item. ")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "tiny item")], "item_id string, text string")
+    assert [r.text for r in decontaminate.remove_passages(docs, items).collect()] == [f"{plain[:-2]}) {plain[:-2]}. "]
+    same = decontaminate.remove_passages(odd, items)
+    assert same.columns == odd.columns and sorted(map(str, same.collect())) == sorted(map(str, odd.collect()))
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://A.example.org/es/1?x", "https://example.org/en/12", "http://x.com/de/", "http://spam.net/", "http://x.spam.net#a", "http://notspam.net/", None, "no url", "http://", "ftp://u.org"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
