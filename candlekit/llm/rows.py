@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,19 @@ WORD_BYTES = bytes(
 )
 
 
+_listening: list[list[str]] = []
+
+
+@contextmanager
+def staged_folders() -> Iterator[list[str]]:
+    """The folders that ``stage`` writes inside the block, so that a job can remove them in the end."""
+    _listening.append([])
+    try:
+        yield _listening[-1]
+    finally:
+        _listening.pop()
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below the shared work folder and read it back.
 
@@ -25,6 +39,8 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
+    for folders in _listening:
+        folders.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,7 +1,8 @@
 """Clean a corpus and encode it: filter, deduplicate, decontaminate, tokenize.
 
 Each stage takes (spark, docs, folder) and works on all that the one before kept. Between
-stages the documents are written as Parquet, so a lost executor costs one stage at most.
+stages the documents are written as Parquet, so a lost executor costs one stage at most. What a stage
+has written for itself goes when its result is stored, and that result when the next one is.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlekit.llm import decontaminate, exact_dedup, jobs, simhash, toxicity
-from candlekit.llm.rows import stage
+from candlekit.llm.rows import stage, staged_folders
+from candlekit.session import remove_own_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +50,11 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
-    docs = jobs.table(spark, folder, "documents")
+    docs, result = jobs.table(spark, folder, "documents"), []
     for name, apply in STAGES[:-1]:
-        docs = stage(apply(spark, docs, folder), name.replace(" ", "-"))
+        with staged_folders() as made:
+            docs = stage(apply(spark, docs, folder), name.replace(" ", "-"))
+        for path in result + made[:-1]:
+            remove_own_folder(spark, path)
+        result = made[-1:]
     return STAGES[-1][1](spark, docs, folder)
