@@ -36,7 +36,7 @@ def _work(spark, work_dir, label):
 
 
 def create_signal_table(history: DataFrame, table: str) -> None:
-    partitioned.write_table(history.select(*SIGNALS.fieldNames()), table, SIGNAL_PARTS)
+    partitioned.write_table(history.select(*SIGNALS.fieldNames()), table, SIGNAL_PARTS, spread=True)
 
 
 def read_signal_table(spark: SparkSession, table: str) -> DataFrame:
@@ -64,7 +64,7 @@ def replace_signal_slice(table: str, new_rows: DataFrame, strategy_id: int, day)
 def store_runs(table: str, hits: DataFrame) -> None:
     """Replace the slice of every run in ``hits`` with its first hit per symbol."""
     partitioned.replace_partitions(
-        signals.run_slices(hits).select(*SIGNALS.fieldNames()), table, SIGNAL_PARTS, label="signals"
+        signals.run_slices(hits).select(*SIGNALS.fieldNames()), table, SIGNAL_PARTS, label="signals", spread=True
     )
 
 
@@ -120,7 +120,7 @@ def trend_signal_backfill(
     dates = bars.select(F.to_date("bucket")).distinct().collect()  # bounded by the calendar
     partitioned.replace_partitions(
         found.select(*SIGNALS.fieldNames()), table, SIGNAL_PARTS,
-        [{"strategy_id": int(strategy_id), "date": d[0]} for d in dates], label="signals",
+        [{"strategy_id": int(strategy_id), "date": d[0]} for d in dates], label="signals", spread=True,
     )
     return read_signal_table(spark, table)
 
@@ -163,7 +163,7 @@ def signal_publish(spark: SparkSession, folder: str, day=RUN_DATE, work_dir: str
 
 def create_holdings_table(holdings: DataFrame, table: str) -> None:
     rows = holdings.select(*HOLDINGS.fieldNames()).withColumn("snapshot_date", F.to_date("date"))
-    partitioned.write_table(rows, table, HOLDING_PARTS)
+    partitioned.write_table(rows, table, HOLDING_PARTS, spread=True)
 
 
 def read_holdings_table(spark: SparkSession, table: str) -> DataFrame:
@@ -226,7 +226,7 @@ def evening_snapshot_run(spark: SparkSession, folder: str, work_dir: str | None
     runs = chosen.select("strategy_id", "run_day").distinct().collect()  # strategies x days
     partitioned.replace_partitions(
         rows.select(*HOLDINGS.fieldNames(), "snapshot_date"), table, HOLDING_PARTS,
-        [{"strategy_id": r.strategy_id, "snapshot_date": r.run_day} for r in runs], label="holdings",
+        [{"strategy_id": r.strategy_id, "snapshot_date": r.run_day} for r in runs], label="holdings", spread=True,
     )
     return holding_ops.signal_ownership(history, read_holdings_table(spark, table))
 

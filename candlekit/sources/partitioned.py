@@ -26,19 +26,24 @@ def partition_path(table: str, spec: dict) -> str:
     return f"{table.rstrip('/')}/{parts}"
 
 
-def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def clustered(df: DataFrame, partition_by: Sequence[str], spread: bool = False) -> DataFrame:
     """Range-partition rows on the partition columns (then ``symbol`` when present)
     before a partitioned write: each task writes a contiguous run of partitions, so the
     file count follows the data size rather than tasks times partitions, and a large
     partition is still split across tasks by symbol. Adaptive execution merges ranges
-    that turn out small."""
+    that turn out small, unless ``spread`` asks for a whole shuffle's tasks: in tables of
+    many small partitions, making files takes longer than writing their rows."""
     keys = list(partition_by) + (["symbol"] if "symbol" in df.columns else [])
+    if spread:
+        return df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     return df.repartitionByRange(*keys)
 
 
-def write_table(df: DataFrame, table: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
+def write_table(
+    df: DataFrame, table: str, partition_by: Sequence[str], mode: str = "overwrite", spread: bool = False
+) -> None:
     """Write ``df`` as a Hive-style partitioned Parquet table."""
-    clustered(df, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(table)
+    clustered(df, partition_by, spread).write.mode(mode).partitionBy(*partition_by).parquet(table)
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -62,6 +67,7 @@ def replace_partitions(
     label: str = "replace",
     staged: bool = False,
     present: Iterable[tuple] | None = None,
+    spread: bool = False,
 ) -> None:
     """Make ``new_rows`` the whole contents of the partitions it covers, plus ``touched``.
 
@@ -69,7 +75,7 @@ def replace_partitions(
     are left alone. ``new_rows`` must have the table's columns, partition columns
     included. The rows are staged before any partition is replaced, unless ``staged``
     says they were read from a staged copy already. ``present`` may list the partition
-    values the rows cover when the caller knows them already.
+    values the rows cover when the caller knows them already. ``spread`` is that of ``clustered``.
     """
     spark = new_rows.sparkSession
     path = None
@@ -82,7 +88,7 @@ def replace_partitions(
         present = [tuple(r) for r in staged_rows.select(*partition_by).distinct().collect()]
     present = {tuple(_value_text(v) for v in values) for values in present}
     (
-        clustered(staged_rows, partition_by).write.mode("overwrite")
+        clustered(staged_rows, partition_by, spread).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(table)
