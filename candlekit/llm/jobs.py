@@ -118,14 +118,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in random order over eight shards whose row counts are at most one apart."""
+    found = shards.uniform_shards(table(spark, folder, "documents"), 8)
     text = F.coalesce("text", F.lit(""))
-    rows = table(spark, folder, "documents").select(
+    return found.select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shards.uniform_shards(rows, 8).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

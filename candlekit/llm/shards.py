@@ -63,16 +63,13 @@ def uniform_shards(rows: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame
     already named ``shard`` or ``slot`` are replaced.
     """
     spark = rows.sparkSession
-    kept = rows.drop("shard", "slot")
-    staged = stage(
-        kept.select(
-            F.struct("*").alias("row"),
-            (F.spark_partition_id() % MOST).alias("source"),
-            F.rand(seed).alias("deal"),
-            F.rand(seed + 1).alias("place"),
-        ),
-        "shard-rows",
-    )
+    kept = rows.drop("shard", "slot").coalesce(MOST)
+    drawn = kept.select(F.struct("*").alias("row"), F.rand(seed).alias("deal"), F.rand(seed + 1).alias("place"))
+    # Each source is permuted where it lies, so whole rows move only once, to their target.
+    # The lower 33 bits of the id count the rows of a partition.
+    rank = F.monotonically_increasing_id() % (1 << 33) + 1
+    permuted = drawn.sortWithinPartitions("deal", "place")
+    staged = stage(permuted.select("*", F.spark_partition_id().alias("source"), rank.alias("rank")), "shard-rows")
     # One count per source partition reaches the driver, and one matrix leaves it.
     have = sorted(staged.groupBy("source").count().collect())
     total = sum(n for _, n in have)
@@ -90,8 +87,7 @@ def uniform_shards(rows: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame
         "array<struct<shard:int,before:bigint>>",
     )
 
-    dealt = staged.withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("deal", "place")))
-    dealt = dealt.withColumn("block", F.floor(F.col("rank") / width)).join(F.broadcast(runs), ["source", "block"])
+    dealt = staged.withColumn("block", F.floor(F.col("rank") / width)).join(F.broadcast(runs), ["source", "block"])
     dealt = dealt.filter("rank > after AND rank <= upto")
     moved = dealt.withColumn("at", F.row_number().over(Window.partitionBy("cell").orderBy("place", "deal")) - 1)
     target = F.element_at(places, F.col("cell") + 1)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
-from candlekit.llm import exact_dedup, shards, simhash
+from candlekit.llm import exact_dedup, jobs, shards, simhash
 from candlekit.llm.components import components
 
 
@@ -101,6 +103,23 @@ def test_shards_have_exact_sizes_and_gapless_slots(odd, empty):
     assert shards.uniform_shards(empty, 4).count() == 0
 
 
+def test_more_partitions_than_sources_are_dealt_whole(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MOST", 4)
+    found = shards.uniform_shards(spark.range(0, 1000, 1, 9), 4).collect()
+    assert sorted(r.id for r in found) == list(range(1000))
+    assert sorted((r.shard, r.slot) for r in found) == [(shard, slot) for shard in range(4) for slot in range(250)]
+    assert all(100 < sum(r.id < 500 for r in found if r.shard == shard) < 150 for shard in range(4))
+
+
+def test_digests_are_of_the_texts_in_the_shards(spark, sf_dir, monkeypatch):
+    deal = shards.uniform_shards
+    monkeypatch.setattr(shards, "uniform_shards", lambda rows, n: deal(rows, n).withColumn("text", F.concat("text", F.lit("!"))))
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
+    for row in jobs.document_shards(spark, sf_dir).collect():
+        text = f"{texts[row.doc_id]}!".encode() if texts[row.doc_id] is not None else b""
+        assert (row.size, row.text_crc32) == (len(text) + 1, zlib.crc32(text))
+
+
 def test_communication_matrix_follows_the_hypergeometric_law():
     draws = np.array([shards.communication_matrix([6, 4], [5, 5], seed)[0, 0] for seed in range(4000)])
     expected = {1: 5 / 210, 2: 50 / 210, 3: 100 / 210, 4: 50 / 210, 5: 5 / 210}
