@@ -37,14 +37,19 @@ SUPPORT, CONFIDENCE, ROUNDS = 5, 0.8, 3
 
 
 def _matches(text: Column, form: tuple[str, str, str]) -> Column:
-    """Every match in order, as (length of the text before it, its text, the words before it)."""
+    """Every match in order, as (length of the text before it, its text).
+
+    Tokens also have ``left``, the last two words between the token before and this one.
+    """
     needed, passed, match = form
     pattern = F.lit(rf"\G((?:{passed})*+)({match})")
     gaps, found = F.regexp_extract_all(text, pattern, F.lit(1)), F.regexp_extract_all(text, pattern, F.lit(2))
-    pairs = F.zip_with(
-        gaps, found, lambda gap, own: F.struct(F.length(gap).cast("long").alias("gap"), own.alias("text"), F.right(gap, F.lit(80)).alias("left"))
-    )
-    return F.when(text.rlike(needed), pairs)
+
+    def pair(gap: Column, own: Column) -> Column:
+        left = F.reverse(F.regexp_extract(F.reverse(gap), r"^\s*+(\S*+(?:\s++\S++)?+)", 1))
+        return F.struct(F.length(gap).cast("long").alias("gap"), own.alias("text"), *[left.alias("left")] * (form is TOKEN))
+
+    return F.when(text.rlike(needed), F.zip_with(gaps, found, pair))
 
 
 def _valid(kind: Column, text: Column) -> Column:
@@ -73,6 +78,16 @@ def _located(found: DataFrame) -> DataFrame:
     return one.withColumn("end", end).withColumn("start", F.col("end") - F.length("text"))
 
 
+def _context() -> Column:
+    """The two words before a located token, in lower case, or nothing if the text has fewer there.
+
+    Earlier tokens count as the word ``@``, which no other word can be.
+    """
+    earlier = F.lag("left").over(Window.partitionBy("row", "kind").orderBy("place"))
+    parts = F.when(F.col("place") > 1, "@"), F.nullif(earlier, F.lit("")), F.when(F.col("place") > 0, "@"), F.nullif("left", F.lit(""))
+    return F.array_join(F.slice(F.split(F.lower(F.concat_ws(" ", *parts)), r"\s+"), -2, 2), " ")
+
+
 def _kind_of(text: Column) -> Column:
     """The kind of the first form that occurs in an identifier-like token."""
     kinds = []
@@ -125,8 +140,8 @@ def find_personal_data(
     base = located(KINDS).filter(_valid(F.col("kind"), F.col("text"))).select("row", "start", "end", "kind", "text")
     lead = F.length(F.regexp_extract("text", r"^[^0-9A-Za-z@+]*+", 0))
     core = F.reverse(F.regexp_replace(F.reverse(F.substr("text", lead + 1)), r"^[^0-9A-Za-z]++", ""))
-    context = F.lower(F.regexp_extract("left", r"(\S++\s++\S++)\s*+$", 1))
-    tokens = located(("token",)).select("row", (F.col("start") + lead).alias("start"), core.alias("text"), context.alias("context"))
+    tokens = located(("token",)).withColumn("context", _context())
+    tokens = tokens.select("row", (F.col("start") + lead).alias("start"), core.alias("text"), "context")
     tokens = stage(tokens.withColumn("kind", _kind_of(F.col("text"))), "identifier-tokens")
     trusted = _trusted_contexts(tokens, support, confidence, rounds)
     learned = tokens.filter("kind IS NULL AND length(text) > 4").drop("kind").join(trusted, "context")

@@ -79,6 +79,17 @@ def test_learned_contexts_find_other_identifiers(spark, odd, empty):
     assert pii.find_personal_data(odd).count() == odd.count() and pii.find_personal_data(empty).count() == 0
 
 
+def test_contexts_reach_over_earlier_identifiers(spark):
+    texts = [f"Tel +1 (988) 555-{2000 + i} Fax +1 (988) 555-{3000 + i} room {i} contact +1 (988) 555-{4000 + i}" for i in range(30)]
+    texts += [f"ref no: A17 a{i}@b.example" for i in range(30)]
+    texts += ["Tel 988/555/7777 Fax 988/555/8888", "room 12 contact 988/555/7777", "no: B18 c9(at)b.example", "x 12 fix 988/555/6666"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.text) for s in r.learned] for r in pii.find_personal_data(docs).collect()}
+    assert {i: spans for i, spans in found.items() if spans} == {
+        60: [("phone", 21, "988/555/8888")], 61: [("phone", 16, "988/555/7777")], 62: [("email", 8, "c9(at)b.example")],
+    }
+
+
 def test_held_out_toxicity(odd, empty):
     draw = random.Random(0)
     plain = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(300)]
