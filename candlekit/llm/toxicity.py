@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from .rows import WORD_BYTES, text_slices
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 #: Labelled documents in the training sample, about, and the longest text in it, in bytes.
 SAMPLE, LONGEST = 3000, 40_000
 HIDDEN, WORD_SIZE, CHAR_SIZE, CHAR_SLOTS = 8, 8, 8, 1 << 13

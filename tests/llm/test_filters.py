@@ -109,6 +109,13 @@ def test_held_out_toxicity(odd, empty):
     assert toxicity.drop_toxic(odd, model).columns == odd.columns and toxicity.drop_toxic(empty, model).count() == 0
 
 
+def test_phrases_across_a_window_edge_lie_whole_in_another():
+    _, start = toxicity.windows(np.array([200]))
+    phrase = toxicity.WINDOW // 2 + 1
+    for first in range(200 - phrase + 1):
+        assert any(start <= first) and (start[start <= first].max() + toxicity.WINDOW >= first + phrase)
+
+
 @pytest.mark.parametrize("name", ["own", "look", "out", "base"])
 def test_gradient_matches_differences(name):
     words = toxicity.Words([b"one two three four", b"two five"])
