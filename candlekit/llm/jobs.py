@@ -23,7 +23,7 @@ URL_RULES = [
     ("com", "/fr/", False),
     ("com", "/de/", True),
 ]
-#: Known advertising, gambling, adult and spam sites, blocked where no rule applies.
+#: An example of sites to block where no rule applies, for callers who give no list of their own.
 BLOCKED_HOSTS = [
     f"{name}.example.{top}"
     for name in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
@@ -46,9 +46,12 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's URL judged by URL_RULES and BLOCKED_HOSTS."""
-    return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES, BLOCKED_HOSTS)
+def url_verdicts(spark: SparkSession, folder: str, blocked: DataFrame | None = None) -> DataFrame:
+    """Each page's URL judged by URL_RULES and the ``host`` column of ``blocked``, or else BLOCKED_HOSTS."""
+    hosts = BLOCKED_HOSTS
+    if blocked is not None:
+        hosts = [row.host for row in blocked.filter("host IS NOT NULL").select(F.lower("host").alias("host")).distinct().collect()]
+    return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES, hosts)
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from candlekit.llm import decontaminate, language, pii, toxicity, url_filter
+from candlekit.llm import decontaminate, jobs, language, pii, toxicity, url_filter
 
 
 def test_benchmark_words_in_any_window(spark, odd, empty, monkeypatch):
@@ -50,6 +50,15 @@ def test_longest_rule_decides(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
 
 
+def test_blocked_hosts_come_from_a_table(spark, tmp_path):
+    urls = ["http://a.unwanted.net/", "http://spam-farm.example.net/", "http://fine.net/"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    blocked = spark.createDataFrame([("Unwanted.net",), (None,)], "host string")
+    for given, expected in ((blocked, ["block", "allow", "allow"]), (None, ["allow", "block", "allow"])):
+        found = {r.page_id: r.verdict for r in jobs.url_verdicts(spark, str(tmp_path), given).collect()}
+        assert [found[i] for i in range(3)] == expected
+
+
 def test_equal_digests_are_told_apart(monkeypatch, tmp_path):
     monkeypatch.setattr(url_filter.xxhash, "xxh64_intdigest", lambda key: 7)
     url_filter.DigestArray.write(str(tmp_path / "rules"), [("a.com", "", True), ("b.com", "", False)])
