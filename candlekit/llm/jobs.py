@@ -13,7 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from . import byte_bpe, decontaminate, exact_dedup, language, pii, shards, simhash, token_store, toxicity, url_filter
+from . import (
+    byte_bpe,
+    decontaminate,
+    exact_dedup,
+    filter_audit,
+    language,
+    pii,
+    shards,
+    simhash,
+    token_counts,
+    token_store,
+    toxicity,
+    url_filter,
+)
 
 #: Rules of (host, path, blocked) for crawled URLs.
 URL_RULES = [
@@ -137,3 +150,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the one of its equal texts that stays."""
     return exact_dedup.duplicate_groups(table(spark, folder, "documents"))
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they could run in."""
+    return filter_audit.filter_interactions(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
+    return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))

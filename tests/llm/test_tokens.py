@@ -11,7 +11,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from candlekit.llm import byte_bpe, token_store
+from candlekit.llm import byte_bpe, token_counts, token_store
 from candlekit.session import new_work_dir
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -68,3 +68,19 @@ def test_texts_decode_to_themselves(odd, empty):
     found = byte_bpe.encode_texts(odd, RANKS).collect()
     assert sorted(bytes(row.decoded) for row in found) == sorted((row.text or "").encode() for row in odd.collect())
     assert byte_bpe.encode_texts(empty, RANKS).count() == 0
+
+
+def test_merges_alone_give_the_number_of_tokens(odd, empty):
+    texts = [*odd_texts(), "a<|endoftext|> b<|endoftext|>", "x  \n y", " \n", "a \n"]
+    library = Tokenizer.from_file(FILE)
+    counts = [token_counts.counter(FILE).count(text) for text in texts]
+    assert counts == [len(x.ids) for x in library.encode_batch(texts, add_special_tokens=False)]
+    found = token_counts.count_tokens(odd, FILE, limit=30_000).collect()
+    expected = [(row.doc_id, len((row.text or "").encode()), len(library.encode(row.text or "", add_special_tokens=False).ids)) for row in odd.collect()]
+    assert sorted(str(tuple(row)) for row in found) == sorted(str((*x, x[2] > 30_000)) for x in expected)
+    assert token_counts.count_tokens(empty, FILE).count() == 0
+
+
+def test_counts_start_over_when_too_many_words_are_known():
+    small = token_counts.MergeCounter(FILE, most=3)
+    assert [small.count(text) for text in odd_texts()[:200]] == [token_counts.counter(FILE).count(text) for text in odd_texts()[:200]]
