@@ -19,7 +19,7 @@ from ..operators import candles as candle_ops
 from ..operators import reports
 from ..operators.rows import write_rows
 from ..session import new_work_dir
-from ..sources import candle_table, checkpoint, intraday, lake
+from ..sources import candle_table, checkpoint, intraday, lake, partitioned
 from ..sources.partitioned import replace_partitions, stage, write_table
 from ..sources.tables import BARS, CANDLE_KEY, read_table
 
@@ -30,12 +30,6 @@ def _work(spark: SparkSession, work_dir: str | None, label: str) -> str:
     return work_dir or new_work_dir(spark, label)
 
 
-def _fresh_table(spark: SparkSession, folder: str, work: str) -> str:
-    table = f"{work}/candles"
-    candle_table.create(read_table(spark, folder, "candle_store"), table)
-    return table
-
-
 def _apply_feed(spark: SparkSession, folder: str, mode: str, work_dir: str | None) -> DataFrame:
     table = f"{_work(spark, work_dir, f'candle-{mode}')}/candles"
     store, feed = read_table(spark, folder, "candle_store"), read_table(spark, folder, "candle_feed")
@@ -60,9 +54,8 @@ def candle_update_existing(spark: SparkSession, folder: str, work_dir: str | Non
 
 def delete_where(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Delete the candles with zero volume and return them; the table keeps the rest."""
-    work = _work(spark, work_dir, "candle-delete")
-    table = _fresh_table(spark, folder, work)
-    return candle_table.delete_where(spark, table, F.col("volume") == 0)
+    table = f"{_work(spark, work_dir, 'candle-delete')}/candles"
+    return candle_table.create_without(read_table(spark, folder, "candle_store"), table, F.col("volume") == 0)
 
 
 def intraday_payload_load(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
@@ -183,7 +176,7 @@ def create_bar_table(bars: DataFrame, table: str) -> None:
 def read_bar_table(spark: SparkSession, table: str, first_day=None, last_day=None) -> DataFrame:
     """The stored bars; with days given, only the partitions from ``first_day`` to ``last_day``."""
     schema = T.StructType([*BARS.fields, T.StructField("bucket_date", T.DateType())])
-    stored = spark.read.schema(schema).option("basePath", table).parquet(table)
+    stored = partitioned.read_table(spark, table, schema)
     if first_day is not None:
         stored = stored.where(F.col("bucket_date").between(date_lit(first_day), date_lit(last_day)))
     return stored.drop("bucket_date")

@@ -51,6 +51,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in ``folder``, in order; none if it does not exist."""
+    fs, hpath = _jvm_path(spark, folder)
+    return sorted(x.getPath().getName() for x in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears at ``path`` whole or not at all."""
+    fs, hpath = _jvm_path(spark, path)
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{hpath.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(part, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(part, hpath):
+        raise OSError(f"can't write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    fs, hpath = _jvm_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream).decode()
+    finally:
+        stream.close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run (staging only)."""
     fs, hpath = _jvm_path(spark, path)

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import candles as ops
-from ..session import remove_own_folder
-from .partitioned import clustered, read_table, replace_partitions, stage
+from .partitioned import Change, clustered, commit_change, finish_changes, prepare_change, read_table, replace_partitions, stage
 from .tables import CANDLE_COLUMNS, CANDLES
 
 VERSION = T.StructType(
@@ -76,6 +75,14 @@ def create_merged(candles: DataFrame, batch: DataFrame, table: str, mode: str =
     create(merged, table, ops.next_free_id(candles))
 
 
+def create_without(candles: DataFrame, table: str, condition: Column) -> DataFrame:
+    """Write ``candles`` as a new candle table, but for the rows where ``condition`` is TRUE;
+    returns those."""
+    matching, remaining = ops.split_where(candles, condition)
+    create(remaining, table)
+    return matching.select(*CANDLE_COLUMNS)
+
+
 def read_versioned(spark: SparkSession, table: str) -> DataFrame:
     return read_table(spark, table, TABLE_SCHEMA)
 
@@ -102,6 +109,25 @@ def _merge(current: DataFrame, batch: DataFrame, mode: str, first_id: int | None
     raise ValueError(f"unknown mode {mode!r}")
 
 
+def prepare_batch(
+    spark: SparkSession, table: str, batch: DataFrame, mode: str = "upsert", label: str | None = None
+) -> Change | None:
+    """Stage what :func:`apply_batch` would write. The table stays as it is until
+    :func:`candlekit.sources.partitioned.commit_change`; None if the batch is empty."""
+    finish_changes(spark, table)
+    # The touched dates come from the feed's timestamp column alone (a narrow scan),
+    # not from the winners, so the winner aggregate runs once, inside the merge.
+    dates = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
+    if not dates:
+        return None
+    current = read_versioned(spark, table).where(F.col("date").isin(dates)).drop("date")
+    merged = _merge(current, batch, mode, next_id(spark, table))
+    merged = merged.select(*CANDLE_COLUMNS, "version").withColumn("date", F.to_date("timestamp"))
+    change = prepare_change(merged, ["date"], [{"date": d} for d in dates], "candles")
+    _record_max_id(spark, table, spark.read.parquet(change.staged).agg(F.max("id")).first()[0], label or uuid.uuid4().hex)
+    return change
+
+
 def apply_batch(
     spark: SparkSession,
     table: str,
@@ -109,31 +135,19 @@ def apply_batch(
     mode: str = "upsert",
     label: str | None = None,
 ) -> list[dt.date]:
-    """Apply a feed batch to the table; returns the touched dates.
+    """Apply a feed batch to the table; returns the dates that have candles now.
 
     ``mode`` is ``upsert`` (insert new keys, overwrite matched ones), ``insert`` (new
     keys only) or ``update`` (matched keys only). ``batch`` has the feed columns; the
-    winner per key is the newest version. An empty batch changes nothing. The merged
-    partitions are staged in a folder of their own, which is removed after the swap.
+    winner per key is the newest version. An empty batch changes nothing. The batch takes
+    effect as a whole: a run that stops before leaves the table alone, and one that stops
+    later is finished by the next.
     """
-    # The touched dates come from the feed's timestamp column alone (a narrow scan),
-    # not from the winners, so the winner aggregate runs once, inside the merge.
-    dates = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
-    if not dates:
+    change = prepare_batch(spark, table, batch, mode, label)
+    if change is None:
         return []
-    current = read_versioned(spark, table).where(F.col("date").isin(dates)).drop("date")
-    merged = _merge(current, batch, mode, next_id(spark, table))
-    merged = merged.select(*CANDLE_COLUMNS, "version").withColumn("date", F.to_date("timestamp"))
-    staged, staged_path = stage(merged, "candles")
-    summary = staged.agg(F.max("id"), F.collect_set("date")).first()
-    _record_max_id(spark, table, summary[0], label or uuid.uuid4().hex)
-    dates = list(summary[1])
-    replace_partitions(
-        staged, table, ["date"], [{"date": d} for d in dates], label="candles", staged=True,
-        present=[(d,) for d in dates],
-    )
-    remove_own_folder(spark, staged_path)
-    return dates
+    commit_change(spark, table, change)
+    return [dt.date.fromisoformat(day) for (day,) in change.filled]
 
 
 def delete_where(spark: SparkSession, table: str, condition: Column) -> DataFrame:
@@ -141,6 +155,7 @@ def delete_where(spark: SparkSession, table: str, condition: Column) -> DataFram
 
     A NULL condition keeps the row. Only partitions holding deleted rows are rewritten.
     """
+    finish_changes(spark, table)
     current = read_versioned(spark, table)
     matching, _ = ops.split_where(current, condition)
     deleted, _path = stage(matching, "deleted")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.times import date_lit, previous_weekday
-from .partitioned import clustered, replace_partitions, stage
+from .partitioned import clustered, read_table, replace_partitions, stage
 from .tables import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, CANDLES
 
 PARTITIONS = ["year", "month", "day"]
@@ -54,7 +54,7 @@ def write_lake(candles: DataFrame, lake: str, mode: str = "append") -> None:
 
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
-    return spark.read.schema(LAKE_SCHEMA).option("basePath", lake).parquet(lake)
+    return read_table(spark, lake, LAKE_SCHEMA)
 
 
 def lake_dates_filter(days: list[dt.date]):

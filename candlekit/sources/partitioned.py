@@ -1,20 +1,43 @@
 """Partitioned Parquet tables with slice replacement.
 
-Parquet tables have no MERGE, UPDATE or DELETE. A change is therefore computed first
-and staged in a fresh folder below the shared work folder; only then are the affected
-partitions of the table overwritten from the staged copy. The new contents never depend
-on the files being replaced, and a table is rewritten only in the partitions a change
-touches. This assumes one writer per table.
+Parquet tables have no MERGE, UPDATE or DELETE. A change is therefore computed first and
+staged in a fresh folder below the shared work folder. It takes effect when a small record
+below the table, written in one step, names that folder and the partitions it replaces;
+only then are these overwritten from the staged copy. A job that stops earlier leaves the
+table as it was. After a stop halfway, readers take the replaced partitions from the staged
+copy, and the next change to the table first finishes the one before.
+
+A table is rewritten only in the partitions a change touches. This assumes one writer per
+table. What a stopped run has staged stays in the shared work folder.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import new_work_dir, path_exists, remove_own_folder
+from ..session import file_names, new_work_dir, path_exists, read_text, remove_own_folder, write_text
+
+#: Below a table: a record for each change that is not finished yet.
+CHANGES = "_changes"
+
+
+@dataclass
+class Change:
+    """New contents for some partitions of a table, staged as plain Parquet."""
+
+    staged: str
+    partition_by: list[str]
+    filled: list[list[str]]  # partition values as text, with rows and without
+    emptied: list[list[str]]
+    spread: bool = False
 
 
 def _value_text(value) -> str:
@@ -48,7 +71,17 @@ def write_table(
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned table with a declared schema (partition columns included)."""
-    return spark.read.schema(schema).option("basePath", table).parquet(table)
+    stored = spark.read.schema(schema).option("basePath", table).parquet(table)
+    for _, change in _unfinished(spark, table):
+        fresh = spark.read.parquet(change.staged).select(*schema.fieldNames())
+        stored = stored.where(~_in_partitions(change.partition_by, change.filled + change.emptied)).unionByName(fresh)
+    return stored
+
+
+def _in_partitions(partition_by: Sequence[str], values: list[list[str]]) -> Column:
+    """Whether a row lies in one of the partitions; only partition columns are read for it."""
+    key = F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in partition_by])
+    return F.to_json(key).isin([json.dumps(v, separators=(",", ":"), ensure_ascii=False) for v in values])
 
 
 def stage(df: DataFrame, label: str) -> tuple[DataFrame, str]:
@@ -59,46 +92,76 @@ def stage(df: DataFrame, label: str) -> tuple[DataFrame, str]:
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def prepare_change(
+    new_rows: DataFrame,
+    partition_by: Sequence[str],
+    touched: Iterable[dict] = (),
+    label: str = "replace",
+    spread: bool = False,
+) -> Change:
+    """Stage ``new_rows`` as the whole contents of the partitions they cover.
+
+    Partitions listed in ``touched`` that receive no rows become empty. ``new_rows`` must
+    have the table's columns, partition columns included. ``spread`` is that of ``clustered``.
+    """
+    rows, path = stage(new_rows, label)
+    filled = [[_value_text(v) for v in r] for r in rows.select(*partition_by).distinct().collect()]
+    every = [[_value_text(spec[c]) for c in partition_by] for spec in touched]
+    return Change(path, list(partition_by), filled, [v for v in every if v not in filled], spread)
+
+
+def commit_change(spark: SparkSession, table: str, change: Change) -> None:
+    """Let ``change`` take effect, and carry it out. Finish what was begun before first."""
+    own = f"{table.rstrip('/')}/{CHANGES}/{uuid.uuid4().hex}"
+    write_text(spark, own, json.dumps(asdict(change)))
+    _carry_out(spark, table, change)
+    remove_own_folder(spark, own)
+    remove_own_folder(spark, change.staged)
+
+
+def finish_changes(spark: SparkSession, table: str) -> None:
+    """Carry out a change that took effect before its run was stopped."""
+    for name, change in _unfinished(spark, table):
+        _carry_out(spark, table, change)
+        write_text(spark, f"{table.rstrip('/')}/{CHANGES}/{name}.done", "")
+
+
+def _unfinished(spark: SparkSession, table: str) -> list[tuple[str, Change]]:
+    """The change that a stopped run left, if any, with its record's name."""
+    folder = f"{table.rstrip('/')}/{CHANGES}"
+    names = [name for name in file_names(spark, folder) if not name.startswith(".")]
+    open_ones = [name for name in names if "." not in name and f"{name}.done" not in names]
+    return [(name, Change(**json.loads(read_text(spark, f"{folder}/{name}")))) for name in open_ones]
+
+
+def _carry_out(spark: SparkSession, table: str, change: Change) -> None:
+    """Overwrite the partitions of ``change``; doing it again gives the same table."""
+    rows = spark.read.parquet(change.staged)
+    if change.filled:
+        (
+            clustered(rows, change.partition_by, change.spread).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*change.partition_by)
+            .parquet(table)
+        )
+    empty = rows.drop(*change.partition_by).limit(0)
+    paths = [partition_path(table, dict(zip(change.partition_by, values))) for values in change.emptied]
+    with ThreadPoolExecutor(8) as pool:  # each of these jobs writes one empty file
+        list(pool.map(lambda path: empty.write.mode("overwrite").parquet(path), [x for x in paths if path_exists(spark, x)]))
+
+
 def replace_partitions(
     new_rows: DataFrame,
     table: str,
     partition_by: Sequence[str],
     touched: Iterable[dict] = (),
     label: str = "replace",
-    staged: bool = False,
-    present: Iterable[tuple] | None = None,
     spread: bool = False,
 ) -> None:
-    """Make ``new_rows`` the whole contents of the partitions it covers, plus ``touched``.
+    """Make ``new_rows`` the whole contents of the partitions they cover, plus ``touched``.
 
-    Partitions listed in ``touched`` that receive no rows are emptied. Other partitions
-    are left alone. ``new_rows`` must have the table's columns, partition columns
-    included. The rows are staged before any partition is replaced, unless ``staged``
-    says they were read from a staged copy already. ``present`` may list the partition
-    values the rows cover when the caller knows them already. ``spread`` is that of ``clustered``.
+    Other partitions are left alone; see :func:`prepare_change`.
     """
     spark = new_rows.sparkSession
-    path = None
-    if staged:
-        rows = new_rows
-    else:
-        rows, path = stage(new_rows, label)
-    staged_rows = rows
-    if present is None:
-        present = [tuple(r) for r in staged_rows.select(*partition_by).distinct().collect()]
-    present = {tuple(_value_text(v) for v in values) for values in present}
-    (
-        clustered(staged_rows, partition_by, spread).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(table)
-    )
-    data_cols = [c for c in new_rows.columns if c not in partition_by]
-    empty = spark.createDataFrame([], new_rows.select(*data_cols).schema)
-    for spec in touched:
-        key = tuple(_value_text(spec[c]) for c in partition_by)
-        emptied = partition_path(table, {c: spec[c] for c in partition_by})
-        if key not in present and path_exists(spark, emptied):
-            empty.write.mode("overwrite").parquet(emptied)
-    if path is not None:
-        remove_own_folder(spark, path)
+    finish_changes(spark, table)
+    commit_change(spark, table, prepare_change(new_rows, partition_by, touched, label, spread))

@@ -5,9 +5,9 @@ replaces its earlier version, and then recomputes the volumes of the dates the b
 touched. Nothing is kept in streaming state, and neither restarts, replays nor a new
 checkpoint change the result.
 
-``stream_latest_timestamps`` is a plain streaming ``max``. It emits updated rows per
-micro-batch into an output folder, one sub-folder per epoch written in overwrite mode, so
-a replayed epoch replaces its own output.
+``stream_latest_timestamps`` merges the newest time of each symbol in a micro-batch into one
+stored row per symbol. It may start from a saved ingest checkpoint, and then needs no older
+files. A newer time always wins, so here too the order and number of runs don't matter.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ..operators.volume import daily_volume
 from ..session import path_exists
 from ..sources import candle_table
-from ..sources.partitioned import read_table, replace_partitions
+from ..sources.partitioned import read_table, replace_partitions, write_table
 from ..sources.tables import CANDLES
 from .ingest import feed_stream
 
@@ -28,13 +28,10 @@ DAY_VOLUMES = T.StructType(
 )
 
 
-def _epoch_writer(output_dir: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(int(epoch_id))).write.mode("overwrite").parquet(
-            f"{output_dir.rstrip('/')}/batch-{epoch_id}"
-        )
-
-    return write
+#: The table of newest times is small; it is replaced as a whole, as its only partition.
+LATEST = T.StructType(
+    [T.StructField("symbol", T.StringType()), T.StructField("latest_timestamp", T.TimestampNTZType()), T.StructField("part", T.IntegerType())]
+)
 
 
 def stream_daily_volume(
@@ -54,7 +51,7 @@ def stream_daily_volume(
         if dates:
             current = candle_table.read_versioned(spark, candles).where(F.col("date").isin(dates))
             fresh = daily_volume(current.drop("date")).select(*DAY_VOLUMES.fieldNames())
-            replace_partitions(fresh, volumes, ["date"], label="volumes", present=[(d,) for d in dates])
+            replace_partitions(fresh, volumes, ["date"], label="volumes")
 
     query = (
         feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(update)
@@ -65,13 +62,27 @@ def stream_daily_volume(
 
 def stream_latest_timestamps(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, start: DataFrame | None = None,
 ) -> None:
-    """Consume the feed files present now and emit each symbol's newest candle time."""
-    feed = feed_stream(spark, source_dir, max_files_per_trigger)
-    latest = feed.groupBy("symbol").agg(F.max("timestamp").alias("latest_timestamp"))
+    """Consume the feed files present now and keep each symbol's newest candle time.
+
+    ``start`` (symbol, timestamp), such as a checkpoint document that was read back, gives
+    times to go on from when ``output_dir`` holds none yet.
+    """
+
+    def newest(times: DataFrame, name: str) -> DataFrame:
+        return times.groupBy("symbol").agg(F.max(name).alias("latest_timestamp")).withColumn("part", F.lit(0))
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        known = current_latest_timestamps(spark, output_dir)
+        both = known.unionByName(newest(batch, "timestamp").select(*known.columns))
+        replace_partitions(newest(both, "latest_timestamp"), output_dir, ["part"], label="latest")
+
+    if not path_exists(spark, output_dir):
+        first = spark.createDataFrame([], LATEST) if start is None else newest(start, "timestamp")
+        write_table(first, output_dir, ["part"])
     query = (
-        latest.writeStream.outputMode("update").foreachBatch(_epoch_writer(output_dir))
+        feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     )
     query.awaitTermination()
@@ -85,7 +96,4 @@ def current_daily_volume(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def current_latest_timestamps(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each symbol's newest candle time seen so far."""
-    out = spark.read.schema("symbol string, latest_timestamp timestamp_ntz, epoch long").parquet(
-        f"{output_dir.rstrip('/')}/batch-*"
-    )
-    return out.groupBy("symbol").agg(F.max("latest_timestamp").alias("latest_timestamp"))
+    return read_table(spark, output_dir, LATEST).select("symbol", "latest_timestamp")

@@ -52,5 +52,15 @@ def test_live_daily_volume_replaces_resent_candles(spark):
     live.stream_daily_volume(spark, source, out, cp, max_files_per_trigger=1)
     (row,) = live.current_daily_volume(spark, out).collect()
     assert (row.symbol, row.date, row.volume) == ("A", dt.date(2025, 1, 6), 30)
-    live.stream_latest_timestamps(spark, source, f"{work}/latest", f"{work}/cp2", max_files_per_trigger=1)
-    assert [tuple(r) for r in live.current_latest_timestamps(spark, f"{work}/latest").collect()] == [("A", T2)]
+
+
+def test_newest_times_survive_a_new_checkpoint_and_start_from_a_saved_one(spark):
+    work = new_work_dir(spark, "test-latest")
+    source, later, out = f"{work}/feed", f"{work}/later", f"{work}/latest"
+    _batch(spark, source, 1, 11, [("A", T2, 1.0, 10), ("A", T1, 1.0, 5)])
+    _batch(spark, later, 2, 12, [("A", T1, 1.0, 10), ("B", T1, 1.0, 5)])
+    saved = spark.createDataFrame([("C", T1), ("A", T1)], "symbol string, timestamp timestamp_ntz")
+    live.stream_latest_timestamps(spark, source, out, f"{work}/cp1", 1, saved)
+    live.stream_latest_timestamps(spark, later, out, f"{work}/cp2", 1, saved)
+    found = sorted(tuple(r) for r in live.current_latest_timestamps(spark, out).collect())
+    assert found == [("A", T2), ("B", T1), ("C", T1)]
