@@ -1,58 +1,66 @@
 """MACD indicator lines and their crossover flags, per symbol in bucket order.
 
-An exponential moving average is recursive: each value depends on every earlier bar, so
-no window frame gives it exactly. The EMA therefore runs in ``applyInPandas`` grouped by
-symbol over that symbol's bars. The group size is the number of bars of one symbol,
-which the calendar and the timeframe bound (a busy symbol has no more bars than a quiet
-one); only three columns cross into Python. The crossover flags are a native ``lag``
-window on the same partitioning, so the plan adds no shuffle after the EMA.
+An exponential moving average is recursive: each value depends on every earlier bar. Each
+step is a linear map of the value before, and such maps compose, so blocks of bars are
+averaged apart, as weighted running sums, and then joined: a block adds what the one before
+ended with. Blocks are so long that a value from before these two weighs less than a
+double's rounding. All of it is window functions over one shuffle by symbol, whose
+partitions the calendar and the timeframe bound: a busy symbol has no more bars than a
+quiet one.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numbers import is_number, nan_to_null
-
-MACD_SCHEMA = "symbol string, bucket timestamp_ntz, close double, macd double, macd_signal double"
+from ..functions.numbers import is_number
 
+#: A value's weight halves so many times within a block.
+HALVINGS = 64
 
-def ema(values: np.ndarray, period: int) -> np.ndarray:
-    """EMA with ``a = 2 / (period + 1)``, seeded with the mean of the first ``period``
-    values at position ``period - 1`` and NaN before it."""
-    return _macd_function(period, period, period)[1](values, period)
 
+def with_ema(bars: DataFrame, value: str, name: str, period: int, first: int = 0, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Add the EMA of ``value`` with ``a = 2 / (period + 1)`` as ``name``.
 
-def _macd_function(fast: int, slow: int, signal: int):
-    """The per-symbol pandas function, built as a closure so that it travels to the
-    Python workers by value and needs nothing of this package there."""
+    ``bars`` has each bar's ``place`` among those of its ``keys``, from 0. ``value`` is
+    defined from place ``first`` on. The average begins with the mean of the first
+    ``period`` values, at the last of them, and is NULL before.
+    """
+    if period == 1:
+        return bars.withColumn(name, F.col(value))
+    keep = 1 - 2 / (period + 1)
+    size = math.ceil(HALVINGS * math.log(2) / -math.log(keep))
+    begin, place = first + period - 1, F.col("place")
+    inside, block = place % size, F.floor(place / size)
+    symbol = Window.partitionBy(*keys).orderBy("_block", "place")
+    running = symbol.rowsBetween(Window.unboundedPreceding, 0)
+    own = Window.partitionBy(*keys, "_block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    term = F.when(place == begin, F.col("_mean")).when(place > begin, (1 - keep) * F.col(value))
+    ended = F.last(F.when(inside == size - 1, F.col("_own")), ignorenulls=True).over(symbol.rowsBetween(Window.unboundedPreceding, -1))
+    joined = F.col("_own") + F.coalesce(ended * F.pow(F.lit(keep), inside + 1), F.lit(0.0))
+    return (
+        bars.withColumn("_block", block)
+        .withColumn("_mean", F.avg(value).over(running))
+        .withColumn("_own", F.sum(term * F.pow(F.lit(keep), -inside)).over(own) * F.pow(F.lit(keep), inside))
+        .withColumn(name, F.when(place >= begin, F.coalesce(joined, F.lit(0.0))))
+        .drop("_block", "_mean", "_own")
+    )
 
-    def ema_of(values, period):
-        out = np.full(len(values), np.nan)
-        if len(values) < period:
-            return out
-        seeded = np.concatenate([[values[:period].mean()], values[period:]])
-        alpha = 2.0 / (period + 1)
-        out[period - 1 :] = pd.Series(seeded).ewm(alpha=alpha, adjust=False).mean().to_numpy()
-        return out
 
-    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("bucket", kind="stable").reset_index(drop=True)
-        close = pdf["close"].to_numpy(dtype="float64")
-        line = ema_of(close, fast) - ema_of(close, slow)
-        sig = np.full(len(close), np.nan)
-        first = slow - 1
-        if len(close) > first:
-            sig[first:] = ema_of(line[first:], signal)
-        return pd.DataFrame(
-            {"symbol": pdf["symbol"], "bucket": pdf["bucket"], "close": close,
-             "macd": line, "macd_signal": sig}
-        )
+def numbered_closes(bars: DataFrame) -> DataFrame:
+    """(symbol, bucket, close, place, change) of the bars whose close is a number.
 
-    return per_symbol, ema_of
+    ``change`` is the close less the symbol's first one. Averages of it differ from those of
+    the close by a constant, and a price that never moves gives exact zeros.
+    """
+    order = Window.partitionBy("symbol").orderBy("bucket")
+    clean = bars.where(is_number(F.col("close"))).select("symbol", "bucket", "close")
+    change = F.col("close") - F.first("close").over(order)
+    return clean.select("*", (F.row_number().over(order) - 1).alias("place"), change.alias("change"))
 
 
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
@@ -61,13 +69,10 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
     Bars with a NULL or NaN close are dropped first. Undefined values are NULL: the MACD
     line starts at bar ``slow`` and the signal line at bar ``slow + signal - 1``.
     """
-    clean = bars.where(is_number(F.col("close"))).select("symbol", "bucket", "close")
-    per_symbol, _ = _macd_function(fast, slow, signal)
-    lines = clean.groupBy("symbol").applyInPandas(per_symbol, MACD_SCHEMA)
-    return lines.select(
-        "symbol", "bucket", "close",
-        nan_to_null(F.col("macd")).alias("macd"),
-        nan_to_null(F.col("macd_signal")).alias("macd_signal"),
+    both = with_ema(with_ema(numbered_closes(bars), "change", "fast", fast), "change", "slow", slow)
+    line = both.withColumn("macd", F.col("fast") - F.col("slow"))
+    return with_ema(line, "macd", "macd_signal", signal, max(fast, slow) - 1).select(
+        "symbol", "bucket", "close", "macd", "macd_signal"
     )
 
 
@@ -78,12 +83,57 @@ def cross_flags(indicators: DataFrame) -> DataFrame:
     ``d <= 0``; down when ``d < 0`` and the previous ``d >= 0``; 0 otherwise, including
     a NULL on either bar and each symbol's first bar.
     """
-    d = F.col("macd") - F.col("macd_signal")
-    prev = F.lag(d).over(Window.partitionBy("symbol").orderBy("bucket"))
-    up = F.coalesce((d > 0) & (prev <= 0), F.lit(False))
-    down = F.coalesce((d < 0) & (prev >= 0), F.lit(False))
+    up, down = crosses(Window.partitionBy("symbol").orderBy("bucket"))
     return indicators.select(
         "symbol", "bucket", "macd", "macd_signal",
         up.cast("int").alias("uptrend_cross"),
         down.cast("int").alias("downtrend_cross"),
     )
+
+
+def crosses(order):
+    """Whether MACD crosses its signal line upward and downward, by the bar before in ``order``."""
+    d = F.col("macd") - F.col("macd_signal")
+    prev = F.lag(d).over(order)
+    return F.coalesce((d > 0) & (prev <= 0), F.lit(False)), F.coalesce((d < 0) & (prev >= 0), F.lit(False))
+
+
+def search_settings(
+    bars: DataFrame, fast: Sequence[int] = (8, 12, 16), slow: Sequence[int] = (20, 26, 32), signal: Sequence[int] = (6, 9, 12)
+) -> DataFrame:
+    """How trading each symbol's crossovers would have gone, for all combinations of periods.
+
+    A symbol that isn't held is bought at the close of an upward cross and sold at that of
+    the next downward one. One row per (fast, slow, signal): completed trades, ``wins`` with
+    a gain, and the mean gain in percent, NULL without trades. Closes must be above 0.
+    """
+    averages = numbered_closes(bars)
+    for period in sorted({*fast, *slow}):
+        averages = with_ema(averages, "change", f"ema_{period}", period)
+    pairs = [
+        F.struct(F.lit(a).alias("fast"), F.lit(b).alias("slow"), (F.col(f"ema_{a}") - F.col(f"ema_{b}")).alias("macd"))
+        for a in fast for b in slow
+    ]
+    lines = averages.select("symbol", "bucket", "close", "place", F.explode(F.array(*pairs)).alias("own"))
+    lines = lines.select("symbol", "bucket", "close", "place", "own.*")
+    # The line begins at another place for each slow period, so places are counted from there.
+    lines = lines.withColumn("place", F.col("place") - (F.greatest("fast", "slow") - 1)).where("place >= 0")
+    for period in signal:
+        lines = with_ema(lines, "macd", f"signal_{period}", period, 0, ("symbol", "fast", "slow"))
+    options = F.explode(F.array(*[F.struct(F.lit(p).alias("signal"), F.col(f"signal_{p}").alias("macd_signal")) for p in signal]))
+    lines = lines.select("symbol", "bucket", "close", "fast", "slow", "macd", options.alias("own"))
+    keys = ["symbol", "fast", "slow", "signal"]
+    order = Window.partitionBy(*keys).orderBy("bucket")
+    up, down = crosses(order)
+    flagged = lines.select("*", "own.*").select(*keys, "bucket", "close", up.alias("up"), down.alias("down"))
+    # A downward cross ends a stretch, in which the first upward one is the purchase.
+    sold = F.count(F.when(F.col("down"), 1)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    trades = flagged.where("up OR down").withColumn("stretch", sold).groupBy(*keys, "stretch").agg(
+        F.min_by("close", F.when(F.col("up"), F.col("bucket"))).alias("bought"), F.max(F.when(F.col("down"), F.col("close"))).alias("sold")
+    )
+    gain = (F.col("sold") - F.col("bought")) * 100 / F.col("bought")
+    found = trades.groupBy("fast", "slow", "signal").agg(
+        F.count(gain).alias("trades"), F.count(F.when(gain > 0, 1)).alias("wins"), F.avg(gain).alias("avg_return_pct")
+    )
+    every = bars.sparkSession.createDataFrame([(a, b, c) for a in fast for b in slow for c in signal], "fast int, slow int, signal int")
+    return every.join(found, ["fast", "slow", "signal"], "left").fillna(0, ["trades", "wins"])

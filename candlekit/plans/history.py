@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.numbers import finite
 from ..functions.times import as_date, date_lit
 from ..operators import bars as bars_ops
-from ..operators import screens, signals
+from ..operators import indicators, screens, signals
 from ..operators.rows import write_rows
 from ..sources.partitioned import stage
 from ..sources.tables import read_table
@@ -42,3 +43,8 @@ def week_low_distance(spark: SparkSession, folder: str, as_of="2025-03-12") -> D
 def strategy_scorecard(spark: SparkSession, folder: str, bars_held: int = 5) -> DataFrame:
     """Each strategy's signals scored by the price ``bars_held`` daily bars later."""
     return signals.scorecard(read_table(spark, folder, "signal_history"), _history(spark, folder), bars_held)
+
+
+def macd_settings_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Which MACD periods would have traded best over the whole daily history."""
+    return indicators.search_settings(_history(spark, folder).where(finite(F.col("close")) > 0))

@@ -1,5 +1,5 @@
-"""Physical plans: filters reach the Parquet scan, partitions are pruned, the MACD step
-is the only Python in the trend plan and shuffles stay few."""
+"""Physical plans: filters reach the Parquet scan, partitions are pruned, the trend plan
+has no Python and shuffles stay few."""
 
 from __future__ import annotations
 
@@ -31,13 +31,11 @@ def test_month_slice_is_a_pushed_range_scan(spark, sf_dir):
     assert "Exchange" not in plan
 
 
-def test_trend_plan_has_one_python_step(spark, sf_dir):
+def test_trend_plan_is_native_and_shuffles_twice(spark, sf_dir):
     plan = _plan(analytics.detect_trend_both(spark, sf_dir))
-    assert plan.count("FlatMapGroupsInPandas") == 1
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # Candles to bars, bars to the per-symbol EMA, indicator rows to the flag window (the
-    # pandas step emits new attributes, so Spark cannot reuse its input partitioning).
-    assert plan.count("Exchange hashpartitioning") <= 3
+    assert "Pandas" not in plan and "Python" not in plan and "Arrow" not in plan
+    # Candles to bars, then bars by symbol, which serves the averages, flags and the screen.
+    assert plan.count("Exchange hashpartitioning") <= 2
 
 
 def test_lake_reads_prune_partitions(spark, sf_dir):
