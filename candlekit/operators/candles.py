@@ -13,10 +13,12 @@ included; new keys get ids above every existing id.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numbers import nan_to_null
 from ..sources.tables import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, FEED_VERSION
 
 
@@ -175,3 +177,28 @@ def rows_after_checkpoint(feed: DataFrame, checkpoint: DataFrame) -> DataFrame:
     j = feed.join(cp, "symbol", "left")
     keep = F.col("_checkpoint").isNull() | (F.col("timestamp") > F.col("_checkpoint"))
     return j.where(keep).select(*feed.columns)
+
+
+def repair(store: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
+    """``store`` with missing values filled from other deliveries of the same minute, and
+    ``repaired``, the number of values filled in each row.
+
+    NULL and NaN are missing. Each of ``sources`` has the feed columns; the first that has a
+    value for the key and column gives it, by its latest version, then its greatest value.
+    Values that are present stay, and no candle comes or goes.
+    """
+
+    def present(c: str) -> Column:
+        return F.col(c) if c == "volume" else nan_to_null(F.col(c))
+
+    found = store
+    broken = store.where(reduce(Column.__or__, [present(c).isNull() for c in CANDLE_VALUES])).select(*CANDLE_KEY)
+    for i, source in enumerate(sources):
+        # Only keys with a missing value travel on; each gets one row from a partial aggregate.
+        best = [F.max_by(present(c), F.when(present(c).isNotNull(), F.struct(*FEED_VERSION, c))).alias(f"_{i}_{c}") for c in CANDLE_VALUES]
+        given = source.join(broken, CANDLE_KEY, "left_semi").groupBy(*CANDLE_KEY).agg(*best)
+        found = found.join(given, CANDLE_KEY, "left")
+    filled = {c: F.coalesce(present(c), *[F.col(f"_{i}_{c}") for i in range(len(sources))]) for c in CANDLE_VALUES}
+    count = reduce(Column.__add__, [(present(c).isNull() & filled[c].isNotNull()).cast("int") for c in CANDLE_VALUES])
+    values = [F.coalesce(filled[c], F.col(c)).alias(c) for c in CANDLE_VALUES]
+    return found.select("id", *CANDLE_KEY, *values, count.alias("repaired"))

@@ -152,6 +152,17 @@ def relative_volume(candles: DataFrame, n: int, as_of, session: str = "eh") -> D
     )
 
 
+def daily_rvol(candles: DataFrame, n: int) -> DataFrame:
+    """(symbol, date, rvol): all-hours relative volume as of the end of every date with candles,
+    that date among its ``n`` averaged ones."""
+    last = Window.partitionBy("symbol").orderBy("date").rowsBetween(1 - n, 0)
+    volume = F.col("volume")
+    days = daily_volume(candles).select(
+        "symbol", "date", F.coalesce(volume, F.lit(0)).alias("total"), F.sum(volume).over(last).alias("s"), F.count(volume).over(last).alias("k")
+    )
+    return _with_rvol(_with_avg_units(days, "s", "k", "units"), "total", "units", "rvol").select("symbol", "date", "rvol")
+
+
 def relative_volume_screen(
     candles: DataFrame, n: int, as_of, session: str = "eh", threshold: float = 3
 ) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import bars as bars_ops
-from ..operators import indicators, screens, volume
+from ..operators import indicators, ranges, screens, volume
+from ..session import new_work_dir
 from ..sources import listing
 from ..sources.tables import read_table
 
@@ -96,6 +97,16 @@ def volume_between_total(spark: SparkSession, folder: str, start=RANGE_START, en
     return volume.volume_between(candles(spark, folder), start, end, on_date, by_symbol=False)
 
 
+def volume_over_range(
+    spark: SparkSession, folder: str, start="2025-01-15 11:00:00", end="2025-03-11 14:30:00", work_dir: str | None = None
+) -> DataFrame:
+    """Each symbol's volume over weeks, from stored sums of whole days and the candles of the
+    range's first and last date."""
+    path = f"{work_dir or new_work_dir(spark, 'day-blocks')}/blocks"
+    ranges.day_blocks(candles(spark, folder)).write.partitionBy("level").parquet(path)
+    return ranges.volume_in_range(candles(spark, folder), spark.read.parquet(path), start, end)
+
+
 DATED = "2025-03-07"
 
 

@@ -48,3 +48,16 @@ def strategy_scorecard(spark: SparkSession, folder: str, bars_held: int = 5) ->
 def macd_settings_search(spark: SparkSession, folder: str) -> DataFrame:
     """Which MACD periods would have traded best over the whole daily history."""
     return indicators.search_settings(_history(spark, folder).where(finite(F.col("close")) > 0))
+
+
+def signal_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored signal with what was known of its symbol that evening."""
+    return signals.context(
+        read_table(spark, folder, "signal_history"), _history(spark, folder),
+        read_table(spark, folder, "candle_store"), read_table(spark, folder, "holdings"),
+    )
+
+
+def strategy_equity_curve(spark: SparkSession, folder: str, bars_held: int = 5) -> DataFrame:
+    """Each strategy's account value if every stored signal were traded for ``bars_held`` bars."""
+    return signals.equity_curve(read_table(spark, folder, "signal_history"), _history(spark, folder), bars_held)

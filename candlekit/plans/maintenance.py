@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ..functions.times import date_lit, ntz
 from ..operators import bars as bars_ops
 from ..operators import candles as candle_ops
-from ..operators import reports
+from ..operators import ranges, reports
 from ..operators.rows import write_rows
 from ..session import new_work_dir
 from ..sources import candle_table, checkpoint, intraday, lake, partitioned
@@ -71,6 +71,22 @@ def intraday_payload_load(spark: SparkSession, folder: str, work_dir: str | None
     return candle_table.read(spark, table)
 
 
+def candle_repair_run(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Write the candle store with its missing values filled from the feed, else from the
+    vendor payloads; ``repaired`` counts the values filled in each candle."""
+    table = f"{_work(spark, work_dir, 'repair')}/candles"
+    payloads = intraday.payload_winners(intraday.flatten_intraday(read_table(spark, folder, "intraday_payloads")))
+    repaired = candle_ops.repair(read_table(spark, folder, "candle_store"), [read_table(spark, folder, "candle_feed"), payloads])
+    write_table(repaired.withColumn("date", F.to_date("timestamp")), table, ["date"])
+    schema = T.StructType([*repaired.schema, T.StructField("date", T.DateType())])
+    return partitioned.read_table(spark, table, schema).drop("date")
+
+
+def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fetched batch beside the stored candles of the time range it covers."""
+    return ranges.reconcile_batches(read_table(spark, folder, "candle_feed"), read_table(spark, folder, "candle_store"))
+
+
 def bulk_write_columns(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Write only the volumes of the vendor payloads into the candle store by key. Stored
     candles keep their id and prices; new keys get an id and NULL prices."""

@@ -68,6 +68,20 @@ def store_runs(table: str, hits: DataFrame) -> None:
     )
 
 
+def store_and_publish_runs(table: str, outbox_path: str, hits: DataFrame) -> None:
+    """Store the runs in ``hits`` like :func:`store_runs`, and send one message for every signal
+    that this adds, changes or withdraws. Both happen once or not at all."""
+    spark = hits.sparkSession
+    partitioned.finish_changes(spark, table)
+    new, runs = signals.run_slices(hits).select(*SIGNALS.fieldNames()), hits.select("strategy_id", F.col("run_date").alias("date")).distinct()
+    old = read_signal_table(spark, table).join(runs, ["strategy_id", "date"], "left_semi")
+    changed, _ = partitioned.stage(signals.changes(old, new), "signal-changes")
+    if not changed.isEmpty():
+        change = partitioned.prepare_change(new, SIGNAL_PARTS, label="signals", spread=True)
+        change.sent = outbox.staged_messages(changed, outbox_path)
+        partitioned.commit_change(spark, table, change)
+
+
 def _signal_work_table(spark, folder, work_dir, label):
     work = _work(spark, work_dir, label)
     table = f"{work}/signal_history"
@@ -158,6 +172,17 @@ def signal_publish(spark: SparkSession, folder: str, day=RUN_DATE, work_dir: str
     return sent.select(parsed.alias("m"), "message").select("m.*", "message")
 
 
+def signal_change_publish(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Store every screener run and tell subscribers what changed, one message per signal;
+    returns the messages read back with the values they carry."""
+    table = _signal_work_table(spark, folder, work_dir, "signal-changes")
+    path = f"{table}-outbox"
+    store_and_publish_runs(table, path, read_table(spark, folder, "screen_hits"))
+    schema = "strategy_id int, date date, symbol string, change string, old_trend string, new_trend string"
+    sent = outbox.read_outbox(spark, path)
+    return sent.select(F.from_json("message", schema).alias("m"), "message").select("m.*", "message")
+
+
 # Holdings -------------------------------------------------------------------------
 
 

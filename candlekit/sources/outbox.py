@@ -6,9 +6,13 @@ outbox with ``foreachPartition`` without pulling rows through the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir, path_exists
+
 
 def to_messages(rows: DataFrame) -> DataFrame:
     """Add ``message``: the row as a JSON object, NULL fields written as ``null``."""
@@ -21,5 +25,17 @@ def write_outbox(rows: DataFrame, path: str) -> None:
     to_messages(rows).select(F.col("message").alias("value")).write.mode("append").text(path)
 
 
+def staged_messages(rows: DataFrame, outbox: str) -> dict[str, str]:
+    """Stage one message per row of ``rows`` for a new folder of the outbox, named as a
+    :class:`candlekit.sources.partitioned.Change` sends it: once, whatever stops or repeats."""
+    spark, name = rows.sparkSession, uuid.uuid4().hex
+    staged = new_work_dir(spark, "messages")
+    write_outbox(rows, staged)
+    return {f"{outbox.rstrip('/')}/{name}": staged}
+
+
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "message")
+    """Every message sent so far."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "message string")
+    return spark.read.option("recursiveFileLookup", "true").text(path).withColumnRenamed("value", "message")

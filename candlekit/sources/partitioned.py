@@ -17,7 +17,7 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +31,18 @@ CHANGES = "_changes"
 
 @dataclass
 class Change:
-    """New contents for some partitions of a table, staged as plain Parquet."""
+    """New contents for some partitions of a table, staged as plain Parquet.
+
+    ``sent`` may name folders of staged text files that are written elsewhere along with
+    the change, by the folder each goes to.
+    """
 
     staged: str
     partition_by: list[str]
     filled: list[list[str]]  # partition values as text, with rows and without
     emptied: list[list[str]]
     spread: bool = False
+    sent: dict[str, str] = field(default_factory=dict)
 
 
 def _value_text(value) -> str:
@@ -116,7 +121,8 @@ def commit_change(spark: SparkSession, table: str, change: Change) -> None:
     write_text(spark, own, json.dumps(asdict(change)))
     _carry_out(spark, table, change)
     remove_own_folder(spark, own)
-    remove_own_folder(spark, change.staged)
+    for path in (change.staged, *change.sent.values()):
+        remove_own_folder(spark, path)
 
 
 def finish_changes(spark: SparkSession, table: str) -> None:
@@ -136,6 +142,8 @@ def _unfinished(spark: SparkSession, table: str) -> list[tuple[str, Change]]:
 
 def _carry_out(spark: SparkSession, table: str, change: Change) -> None:
     """Overwrite the partitions of ``change``; doing it again gives the same table."""
+    for target, staged in change.sent.items():
+        spark.read.text(staged).write.mode("overwrite").text(target)
     rows = spark.read.parquet(change.staged)
     if change.filled:
         (
