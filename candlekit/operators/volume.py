@@ -163,6 +163,33 @@ def daily_rvol(candles: DataFrame, n: int) -> DataFrame:
     return _with_rvol(_with_avg_units(days, "s", "k", "units"), "total", "units", "rvol").select("symbol", "date", "rvol")
 
 
+def volume_alerts(candles: DataFrame, stored: DataFrame, n: int = 3, factor: int = 3) -> DataFrame:
+    """(symbol, date, alert_time, volume, avg_volume): where a day's volume passes ``factor``
+    times the average of the symbol's ``n`` latest earlier dates in ``stored``.
+
+    ``volume`` is the running sum at that candle. A date whose volumes are all NULL uses one of
+    the ``n`` places; without an average above 0 there is no alert.
+    """
+    last = Window.partitionBy("symbol").orderBy("date")
+    recent = last.rowsBetween(1 - n, 0)
+    daily = daily_volume(stored).select(
+        "symbol", F.col("date").alias("since"), F.lead("date").over(last).alias("until"),
+        F.sum("volume").over(recent).alias("s"), F.count("volume").over(recent).alias("k"),
+    )
+    average = _with_avg_units(daily, "s", "k", "units").where("units > 0").select("symbol", "since", "until", "units")
+    order = Window.partitionBy("symbol", "date").orderBy("timestamp")
+    dated = candles.select("symbol", "timestamp", F.to_date("timestamp").alias("date"), "volume")
+    # The average of a date is the one since the latest stored date before it.
+    days = dated.select("symbol", "date").distinct().join(average, "symbol")
+    days = days.where("date > since AND (until IS NULL OR date <= until)").select("symbol", "date", "units")
+    running = dated.withColumn("volume", F.sum("volume").over(order)).join(days, ["symbol", "date"])
+    passed = running.where(F.col("volume") * 10**AVG_PLACES > factor * F.col("units"))
+    return passed.groupBy("symbol", "date").agg(
+        F.min("timestamp").alias("alert_time"), F.min_by("volume", "timestamp").alias("volume"),
+        units_to_double(F.max("units"), AVG_PLACES).alias("avg_volume"),
+    )
+
+
 def relative_volume_screen(
     candles: DataFrame, n: int, as_of, session: str = "eh", threshold: float = 3
 ) -> DataFrame:

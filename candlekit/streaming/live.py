@@ -5,6 +5,9 @@ replaces its earlier version, and then recomputes the volumes of the dates the b
 touched. Nothing is kept in streaming state, and neither restarts, replays nor a new
 checkpoint change the result.
 
+``stream_volume_alerts`` works alike: the touched dates' alerts are found anew, so a corrected
+candle moves or withdraws them.
+
 ``stream_latest_timestamps`` merges the newest time of each symbol in a micro-batch into one
 stored row per symbol. It may start from a saved ingest checkpoint, and then needs no older
 files. A newer time always wins, so here too the order and number of runs don't matter.
@@ -16,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.volume import daily_volume
+from ..operators.volume import daily_volume, volume_alerts
 from ..session import path_exists
 from ..sources import candle_table
 from ..sources.partitioned import read_table, replace_partitions, write_table
-from ..sources.tables import CANDLES
+from ..sources.tables import CANDLE_VALUES, CANDLES
 from .ingest import feed_stream
 
 DAY_VOLUMES = T.StructType(
@@ -28,6 +31,10 @@ DAY_VOLUMES = T.StructType(
 )
 
 
+ALERTS = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("alert_time", T.TimestampNTZType()),
+    T.StructField("volume", T.LongType()), T.StructField("avg_volume", T.DoubleType()), T.StructField("date", T.DateType()),
+])
 #: The table of newest times is small; it is replaced as a whole, as its only partition.
 LATEST = T.StructType(
     [T.StructField("symbol", T.StringType()), T.StructField("latest_timestamp", T.TimestampNTZType()), T.StructField("part", T.IntegerType())]
@@ -60,6 +67,42 @@ def stream_daily_volume(
     query.awaitTermination()
 
 
+def stream_volume_alerts(
+    spark: SparkSession, source_dir: str, stored: DataFrame, output_dir: str, checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Consume the feed files present now and keep the alerts of each touched date up to date.
+
+    ``stored`` are the candles that a day's volume is compared with; see
+    :func:`candlekit.operators.volume.volume_alerts`.
+    """
+    candles, alerts = f"{output_dir.rstrip('/')}/candles", f"{output_dir.rstrip('/')}/alerts"
+    if not path_exists(spark, candles):
+        candle_table.create(spark.createDataFrame([], CANDLES), candles)
+    if not path_exists(spark, alerts):
+        write_table(spark.createDataFrame([], ALERTS), alerts, ["date"])
+
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        # Without prices, the greatest volume decides between versions that tie.
+        volumes = batch.withColumns({c: F.lit(None).cast("double") for c in CANDLE_VALUES if c != "volume"})
+        dates = candle_table.apply_batch(spark, candles, volumes)
+        if dates:
+            current = candle_table.read_versioned(spark, candles).where(F.col("date").isin(dates)).drop("date")
+            found = volume_alerts(current, stored).select(*ALERTS.fieldNames())
+            replace_partitions(found, alerts, ["date"], [{"date": d} for d in dates], label="alerts")
+
+    query = (
+        feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(update)
+        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+
+
+def current_volume_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The alerts that hold after all that was read so far."""
+    return read_table(spark, f"{output_dir.rstrip('/')}/alerts", ALERTS).select("symbol", "date", "alert_time", "volume", "avg_volume")
+
+
 def stream_latest_timestamps(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, start: DataFrame | None = None,

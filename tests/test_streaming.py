@@ -7,7 +7,7 @@ import datetime as dt
 
 from candlekit.session import new_work_dir
 from candlekit.sources import candle_table
-from candlekit.sources.tables import FEED
+from candlekit.sources.tables import CANDLES, FEED
 from candlekit.streaming import ingest, live
 
 UTC = dt.timezone.utc
@@ -64,3 +64,25 @@ def test_newest_times_survive_a_new_checkpoint_and_start_from_a_saved_one(spark)
     live.stream_latest_timestamps(spark, later, out, f"{work}/cp2", 1, saved)
     found = sorted(tuple(r) for r in live.current_latest_timestamps(spark, out).collect())
     assert found == [("A", T2), ("B", T1), ("C", T1)]
+
+
+def test_alerts_move_and_go_with_corrections(spark):
+    work = new_work_dir(spark, "test-alerts")
+    source, out = f"{work}/feed", f"{work}/out"
+    days = [dt.datetime(2025, 1, d, 10) for d in (1, 2, 3)]
+    volumes = [("A", 0, 10), ("A", 1, None), ("A", 2, 5), ("B", 0, 0), ("C", 2, 1)]
+    stored = spark.createDataFrame([(i, s, days[d], 1.0, 1.0, 1.0, 1.0, v) for i, (s, d, v) in enumerate(volumes)], CANDLES)
+    found = lambda: sorted(tuple(r) for r in live.current_volume_alerts(spark, out).collect())
+
+    def run(checkpoint):
+        live.stream_volume_alerts(spark, source, stored, out, f"{work}/{checkpoint}", 1)
+
+    _batch(spark, source, 1, 11, [("A", T1, 1.0, 22), ("A", T2, 1.0, 1), ("B", T1, 1.0, 99), ("C", T1, 1.0, 3), ("C", T2, 1.0, 1), ("D", T1, 1.0, 9)])
+    run("cp")
+    assert found() == [("A", T1.date(), T2, 23, 7.5), ("C", T1.date(), T2, 4, 1.0)]  # 22 isn't above 3 * 7.5
+    _batch(spark, source, 2, 12, [("A", T1, 1.0, 23), ("C", T1, 1.0, None)])
+    run("cp")
+    assert found() == [("A", T1.date(), T1, 23, 7.5)]
+    _batch(spark, source, 3, 13, [("A", T1, 1.0, 1)])
+    run("another")
+    assert found() == []
