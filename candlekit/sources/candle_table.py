@@ -3,8 +3,8 @@
 Layout: ``<table>/date=<yyyy-MM-dd>/`` holds the candles of one calendar date with the
 columns id, symbol, timestamp, open, high, low, close, volume and ``version``
 (the ``received_at`` and ``batch_id`` of the feed row last applied, NULL for rows that
-did not come from the feed). ``<table>/_ids/commit=<label>/`` records the greatest id
-after each commit, so new ids can be handed out without scanning the table.
+did not come from the feed). The names of the empty files in ``<table>/_ids/`` are the
+greatest ids so far, so new ones can be handed out without scanning the table.
 
 A change touches only the date partitions its batch covers: those partitions are read
 (partition pruning), merged, staged, and swapped in. Re-applying a batch is harmless: a
@@ -15,13 +15,13 @@ no effect on newer data.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import candles as ops
+from ..session import file_names, write_text
 from .partitioned import Change, clustered, commit_change, finish_changes, prepare_change, read_table, replace_partitions, stage
 from .tables import CANDLE_COLUMNS, CANDLES
 
@@ -31,23 +31,20 @@ VERSION = T.StructType(
 TABLE_SCHEMA = T.StructType(
     [*CANDLES.fields, T.StructField("version", VERSION), T.StructField("date", T.DateType())]
 )
-IDS_SCHEMA = T.StructType([T.StructField("max_id", T.LongType()), T.StructField("commit", T.StringType())])
 
 
 def _ids_path(table: str) -> str:
     return f"{table.rstrip('/')}/_ids"
 
 
-def _record_max_id(spark: SparkSession, table: str, max_id, label: str) -> None:
-    row = spark.createDataFrame([(None if max_id is None else int(max_id),)], "max_id bigint")
-    row.write.mode("overwrite").parquet(f"{_ids_path(table)}/commit={label}")
+def _record_max_id(spark: SparkSession, table: str, max_id: int | None) -> None:
+    if max_id is not None and str(max_id) not in file_names(spark, _ids_path(table)):
+        write_text(spark, f"{_ids_path(table)}/{max_id}", "")
 
 
 def next_id(spark: SparkSession, table: str) -> int:
     """One above the greatest id ever committed to the table."""
-    ids = spark.read.schema(IDS_SCHEMA).parquet(_ids_path(table))
-    top = ids.agg(F.max("max_id")).first()[0]
-    return 0 if top is None else int(top) + 1
+    return 1 + max((int(name) for name in file_names(spark, _ids_path(table)) if name.isdecimal()), default=-1)
 
 
 def create(candles: DataFrame, table: str, first_id: int = 0) -> None:
@@ -60,7 +57,7 @@ def create(candles: DataFrame, table: str, first_id: int = 0) -> None:
     rows = candles if "version" in candles.columns else unversioned(candles)
     rows = clustered(rows.withColumn("date", F.to_date("timestamp")), ["date"])
     ops.with_new_ids(rows, first_id).write.mode("overwrite").partitionBy("date").parquet(table)
-    _record_max_id(spark, table, read(spark, table).agg(F.max("id")).first()[0], "base")
+    _record_max_id(spark, table, read(spark, table).agg(F.max("id")).first()[0])
 
 
 def unversioned(candles: DataFrame) -> DataFrame:
@@ -110,7 +107,7 @@ def _merge(current: DataFrame, batch: DataFrame, mode: str, first_id: int | None
 
 
 def prepare_batch(
-    spark: SparkSession, table: str, batch: DataFrame, mode: str = "upsert", label: str | None = None
+    spark: SparkSession, table: str, batch: DataFrame, mode: str = "upsert"
 ) -> Change | None:
     """Stage what :func:`apply_batch` would write. The table stays as it is until
     :func:`candlekit.sources.partitioned.commit_change`; None if the batch is empty."""
@@ -124,7 +121,7 @@ def prepare_batch(
     merged = _merge(current, batch, mode, next_id(spark, table))
     merged = merged.select(*CANDLE_COLUMNS, "version").withColumn("date", F.to_date("timestamp"))
     change = prepare_change(merged, ["date"], [{"date": d} for d in dates], "candles")
-    _record_max_id(spark, table, spark.read.parquet(change.staged).agg(F.max("id")).first()[0], label or uuid.uuid4().hex)
+    _record_max_id(spark, table, spark.read.parquet(change.staged).agg(F.max("id")).first()[0])
     return change
 
 
@@ -133,7 +130,6 @@ def apply_batch(
     table: str,
     batch: DataFrame,
     mode: str = "upsert",
-    label: str | None = None,
 ) -> list[dt.date]:
     """Apply a feed batch to the table; returns the dates that have candles now.
 
@@ -143,7 +139,7 @@ def apply_batch(
     effect as a whole: a run that stops before leaves the table alone, and one that stops
     later is finished by the next.
     """
-    change = prepare_batch(spark, table, batch, mode, label)
+    change = prepare_batch(spark, table, batch, mode)
     if change is None:
         return []
     commit_change(spark, table, change)

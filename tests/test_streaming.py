@@ -38,7 +38,7 @@ def test_ingest_resumes_and_ignores_late_older_batches(spark):
     assert got[T2][1:] == (3.0, 31) and got[T2][0] > 7
     before = sorted(tuple(r) for r in candle_table.read(spark, table).collect())
     replay = spark.read.schema(FEED).parquet(source)
-    candle_table.apply_batch(spark, table, replay, label="replay")
+    candle_table.apply_batch(spark, table, replay)
     assert sorted(tuple(r) for r in candle_table.read(spark, table).collect()) == before
 
 
