@@ -9,16 +9,16 @@ the one of its live neighbour on the left. Trees of equal width are worked on to
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .pieces import SPLIT, PieceCache
+from .pieces import SPLIT, PieceCache, cut_ids
 from .rows import text_slices
 
 NONE = np.int64(1) << 60
@@ -32,7 +32,7 @@ class ByteBpe:
         self.rank = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.token = {rank: token for token, rank in self.rank.items()}
         self.base = max(self.token) + 2  # the last number stands for the end of a pre-token
-        merged = {}
+        self.merges = merged = {}
         for token, rank in self.rank.items():
             for i in range(1, len(token)):
                 if (left := self.rank.get(token[:i])) is not None and (right := self.rank.get(token[i:])) is not None:
@@ -40,8 +40,7 @@ class ByteBpe:
         self.pairs = np.array(sorted(merged), np.int64)
         self.merged = np.array([merged[x] for x in self.pairs.tolist()], np.int64)
         self.bytes = np.array([self.rank[bytes([b])] for b in range(256)], np.int64)
-        self.split = regex.compile(split)
-        self.cache = PieceCache(self.encode)
+        self.cache = PieceCache(self.encode, split)
 
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair's concatenation, or NONE."""
@@ -49,7 +48,7 @@ class ByteBpe:
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where(self.pairs[at] == key, self.merged[at], NONE)
 
-    def _merge_all(self, words: list[bytes], width: int) -> list[np.ndarray]:
+    def _merge_all(self, words: list[bytes], width: int) -> list[bytes]:
         """Ids of pre-tokens of at most ``width`` bytes, a power of two."""
         n, row = len(words), width + 1  # one more place for what lies beyond the ends
         sizes = np.fromiter(map(len, words), np.int64, n)
@@ -94,16 +93,15 @@ class ByteBpe:
                 while node[0] > 1:
                     node = node >> 1
                     tree[top + node] = np.minimum(tree[top + 2 * node], tree[top + 2 * node + 1])
-        ids, ends = token[alive].astype(np.uint32), np.cumsum(alive.reshape(n, row).sum(axis=1))
-        return np.split(ids, ends[:-1])
+        sizes = alive.reshape(n, row).sum(axis=1)
+        return cut_ids(token[alive].astype(np.uint32), np.cumsum(sizes) - sizes)
 
-    def _merge_long(self, word: bytes) -> np.ndarray:
+    def _merge_long(self, word: bytes) -> bytes:
         """Ids of one long pre-token, by the same steps on one tree."""
         width = 1 << (len(word) - 1).bit_length()
         token = self.bytes[np.frombuffer(word, np.uint8)].tolist()
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
-        merged = dict(zip(self.pairs.tolist(), self.merged.tolist()))
-        none, base = int(NONE), self.base
+        merged, none, base = self.merges, int(NONE), self.base
 
         def leaf(at: int) -> int:
             to = after[at]
@@ -125,26 +123,24 @@ class ByteBpe:
                     while node > 1:
                         node >>= 1
                         tree[node] = min(tree[2 * node], tree[2 * node + 1])
-        return np.array([x for x in token if x >= 0], np.uint32)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, as uint32."""
-        split = [[x.encode() for x in self.split.findall(text)] for text in texts]
-        known: dict[bytes, np.ndarray] = {}
-        widths: dict[int, list[bytes]] = {}
-        for word in {word for words in split for word in words}:
+        return np.array([x for x in token if x >= 0], np.uint32).tobytes()
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each pre-token, as the bytes of uint32."""
+        words, widths = [word.encode() for word in words], {}
+        known: dict[bytes, bytes] = {}
+        for word in words:
             if (whole := self.rank.get(word)) is not None:
-                known[word] = np.array([whole], np.uint32)
+                known[word] = whole.to_bytes(4, sys.byteorder)
             elif len(word) > 512:
                 known[word] = self._merge_long(word)
             else:
                 widths.setdefault(1 << (len(word) - 1).bit_length(), []).append(word)
-        for width, words in widths.items():
+        for width, own in widths.items():
             step = max(1, (1 << 18) // width)
-            for at in range(0, len(words), step):
-                known.update(zip(words[at : at + step], self._merge_all(words[at : at + step], width)))
-        empty = np.zeros(0, np.uint32)
-        return [np.concatenate([known[word] for word in words]) if words else empty for words in split]
+            for at in range(0, len(own), step):
+                known.update(zip(own[at : at + step], self._merge_all(own[at : at + step], width)))
+        return [known[word] for word in words]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` stand for."""

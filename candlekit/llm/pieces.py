@@ -1,8 +1,8 @@
 """Token ids of whole texts from a cache of their pieces.
 
-Byte-level tokenizers split a text before they merge bytes, and always split between a
-character that isn't white space and a space. So pieces cut at such spaces can be encoded
-apart, and a piece that occurred before needs no work.
+Byte-level tokenizers split a text into words and signs before they merge bytes, and always
+split between a character that isn't white space and a space. So pieces cut at such spaces
+can be looked up whole, and of a new piece only the words that are new need work.
 """
 
 from __future__ import annotations
@@ -11,29 +11,45 @@ from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
+import regex
 
 #: How byte-level tokenizers of this family split texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def cut_ids(ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """The bytes of ``ids`` (uint32) from each of ``starts`` to the next."""
+    raw, places = ids.tobytes(), (4 * starts).tolist()
+    return [raw[a:b] for a, b in zip(places, [*places[1:], len(raw)])]
+
+
 class PieceCache:
-    """Encodes texts with ``encode``, a function from strings to the ids of each, as uint32."""
+    """Encodes texts with ``encode``, a function from words to the ids of each, as the bytes of uint32."""
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], most: int = 800_000) -> None:
-        self.encode, self.most = encode, most
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], split: str = SPLIT, most: int = 1_000_000) -> None:
+        self.encode, self.split, self.most = encode, regex.compile(split), most
+        self.words: dict[str, bytes] = {}
         self.known: dict[str, bytes | None] = {}  # ids of " " + piece; None: not to be cut here
 
+    def _by_words(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, from those of its words."""
+        split = [self.split.findall(text) for text in texts]
+        new = list(set(chain.from_iterable(split)).difference(self.words))
+        self.words.update(zip(new, self.encode(new)))
+        get = self.words.__getitem__
+        return [b"".join(map(get, words)) for words in split]
+
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.known) > self.most:  # bounds memory; what is dropped is encoded again
-            self.known = {}
+        if len(self.known) + len(self.words) > self.most:  # bounds memory; what is dropped is encoded again
+            self.known, self.words = {}, {}
         cut = [text.split(" ") for text in texts]
-        firsts = self.encode([x[0] for x in cut])
+        firsts = self._by_words([x[0] for x in cut])
         later = [x[1:] for x in cut]
         new = list(set(chain.from_iterable(later)).difference(self.known))
-        for piece, ids in zip(new, self.encode([f" {piece}" for piece in new])):
+        for piece, ids in zip(new, self._by_words([f" {piece}" for piece in new])):
             # Beside other white space a space may belong to a longer run.
-            self.known[piece] = None if not piece or piece[-1].isspace() else ids.tobytes()
+            self.known[piece] = None if not piece or piece[-1].isspace() else ids
         out, whole, get = [], [], self.known.__getitem__
         for i, (first, rest) in enumerate(zip(firsts, later)):
             parts = list(map(get, rest))
@@ -41,7 +57,7 @@ class PieceCache:
                 whole.append(i)
                 out.append(first)
             else:
-                out.append(np.frombuffer(b"".join([first.tobytes(), *parts]), np.uint32))
-        for i, ids in zip(whole, self.encode([texts[i] for i in whole])):
+                out.append(b"".join([first, *parts]))
+        for i, ids in zip(whole, self._by_words([texts[i] for i in whole])):
             out[i] = ids
-        return out
+        return [np.frombuffer(ids, np.uint32) for ids in out]

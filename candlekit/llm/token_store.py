@@ -16,12 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .pieces import PieceCache
+from .pieces import PieceCache, cut_ids
 from .rows import text_slices
 
 STEP = 512
@@ -74,10 +73,7 @@ class AddressableCodes:
 
 
 class FileTokenizer:
-    """A tokenizer file's encoder that works on many short pieces in one go."""
-
-    #: A space, then no other space, and no white space at the end.
-    PIECE = regex.compile(r" \S(?:[^ ]*\S)?")
+    """A tokenizer file's encoder that works on many short words in one go."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
@@ -89,19 +85,16 @@ class FileTokenizer:
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens that begin with a space
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. Pieces are encoded side by side: only a space begins the next."""
-        simple = [self.PIECE.fullmatch(text) is not None for text in texts]
-        pieces = [text for text, one in zip(texts, simple) if one]
-        joined = ["".join(pieces[at : at + 500]) for at in range(0, len(pieces), 500)]
-        others = [text for text, one in zip(texts, simple) if not one]
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each pre-token, as the bytes of uint32. Those that begin with a space are
+        encoded side by side: only their spaces begin a token with one."""
+        spaced = [word for word in words if word[0] == " " and not word.isspace()]
+        others = [word for word in words if word[0] != " " or word.isspace()]
+        joined = ["".join(spaced[at : at + 500]) for at in range(0, len(spaced), 500)]
         found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(joined + others, add_special_tokens=False)]
-        cut = []
-        for ids in found[: len(joined)]:
-            starts = np.flatnonzero(self.spaced[ids]).tolist()
-            cut += [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]
-        alone, cut = iter(found[len(joined) :]), iter(cut)
-        return [next(cut if one else alone) for one in simple]
+        cut = [own for ids in found[: len(joined)] for own in cut_ids(ids, np.flatnonzero(self.spaced[ids]))]
+        known = dict(zip(spaced, cut)) | dict(zip(others, (ids.tobytes() for ids in found[len(joined) :])))
+        return [known[word] for word in words]
 
 
 _caches: dict[str, PieceCache] = {}
