@@ -39,21 +39,25 @@ def grams(text: bytes) -> np.ndarray:
 
 
 class LanguageFilters:
-    """Bit-sliced Bloom filters over (n-gram, language) pairs, for up to 64 languages."""
+    """Bit-sliced Bloom filters over (n-gram, language) pairs, with a set of masks for each 64 languages."""
 
     def __init__(self, languages: list[str], pairs: list[tuple[int, int]]) -> None:
-        if len(languages) > 64:
-            raise ValueError("a mask holds at most 64 languages")
         self.languages = languages
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= np.iinfo(t).bits)
+        kind = next((t for t in (np.uint8, np.uint16, np.uint32) if len(languages) <= np.iinfo(t).bits), np.uint64)
         size = max(10, (8 * len(pairs)).bit_length())
-        self.shift, self.masks = np.uint32(32 - size), np.zeros(1 << size, kind)
+        self.shift, self.masks = np.uint32(32 - size), np.zeros((-(-len(languages) // 64) or 1, 1 << size), kind)
         gram, language = np.array(pairs, np.int64).reshape(-1, 2).T
+        bit = (np.uint64(1) << (language % 64).astype(np.uint64)).astype(kind)
         for slots in self._slots(gram.astype(np.uint32)):
-            np.bitwise_or.at(self.masks, slots, (np.uint64(1) << language.astype(np.uint64)).astype(kind))
-        full = [np.count_nonzero(self.masks >> kind(i) & kind(1)) / len(self.masks) for i in range(len(languages))]
+            np.bitwise_or.at(self.masks, (language // 64, slots), bit)
+        full = [np.count_nonzero(self._has(self.masks[i // 64], i)) / (1 << size) for i in range(len(languages))]
         self.chance = np.array(full) ** len(ODD)
 
+    @staticmethod
+    def _has(masks: np.ndarray, language: int) -> np.ndarray:
+        """Whether each of its 64 languages' ``masks`` has a language, as 0 or 1."""
+        return masks >> masks.dtype.type(language % 64) & masks.dtype.type(1)
+
     def _slots(self, gram: np.ndarray) -> list[np.ndarray]:
         mixed = gram ^ gram >> np.uint32(15)
         return [mixed * odd >> self.shift for odd in ODD]
@@ -62,12 +66,9 @@ class LanguageFilters:
         """[text, language]: the share of the text's n-grams that the language has."""
         texts = [_words(text) for text in texts]
         ends = np.cumsum([0, *map(len, texts)])
-        first, *others = self._slots(grams(b"".join(texts) + b"   "))
-        found = self.masks[first]
-        for slots in others:
-            found &= self.masks[slots]
-        one = found.dtype.type(1)
-        counts = [np.add.reduceat(found >> found.dtype.type(i) & one, ends[:-1], dtype=np.int64) for i in range(len(self.languages))]
+        slots = self._slots(grams(b"".join(texts) + b"   "))
+        found = [np.bitwise_and.reduce([masks[at] for at in slots]) for masks in self.masks]
+        counts = [np.add.reduceat(self._has(found[i // 64], i), ends[:-1], dtype=np.int64) for i in range(len(self.languages))]
         shares = np.stack(counts, axis=1) / np.diff(ends)[:, None]
         return np.clip((shares - self.chance) / (1 - self.chance), 0, 1)
 
@@ -118,7 +119,8 @@ def predict_language(
 
     ``score`` is the language's part of all languages' shares. A text that is null or has
     no letter is ``und`` with score 0, and so is every text if no language was learned. If
-    no n-gram is known, the most frequent language is named with score 0.
+    no n-gram is known, the most frequent language is named with score 0. Rows that repeat
+    are judged alike; an empty table gives no rows, and other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL("lang_pred string, score double")])

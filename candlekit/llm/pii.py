@@ -148,6 +148,10 @@ def find_personal_data(
     best = F.max_by("kind", F.struct("trust", "kind")).alias("kind")
     learned = learned.groupBy("row", "start", "text").agg(best).withColumn("end", F.col("start") + F.length("text"))
     spans = base.withColumn("base", F.lit(True)).unionByName(learned.withColumn("base", F.lit(False)))
+    # Of all base spans that begin up to a learned one, the farthest end; of those after it, the nearest start.
+    earlier, later = (Window.partitionBy("row").orderBy(order).rangeBetween(Window.unboundedPreceding, 0) for order in (F.asc("start"), F.desc("start")))
+    end, start = F.max(F.when(F.col("base"), F.col("end"))).over(earlier), F.min(F.when(F.col("base"), F.col("start"))).over(later)
+    spans = spans.withColumn("free", F.coalesce(end <= F.col("start"), F.lit(True)) & F.coalesce(start >= F.col("end"), F.lit(True))).filter("base OR free")
     order = reduce(lambda out, i: out.when(F.col("kind") == KINDS[i], i), range(len(KINDS)), F.when(F.lit(False), 0))
     span = F.struct(order.alias("order"), "start", "end", "kind", "text")
     every = spans.groupBy("row").agg(

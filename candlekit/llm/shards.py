@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from .rows import stage
 
-#: Rows that a task orders at once; beyond the product with MOST tasks grow.
-ROWS_PER_CELL = 500_000
-#: Sources and targets at most, so the matrix has a bounded size however many rows there are.
-MOST = 1024
+#: Rows that a task orders at once in a shard, about.
+ROWS_PER_PART = 500_000
+#: Entries of the matrix at most. Beyond it, that is with over 131,072 partitions for eight
+#: shards, a source is several of the table's partitions.
+ENTRIES = 1 << 20
 
 
 def communication_matrix(have: list[int], want: list[int], seed: int = 0) -> np.ndarray:
@@ -63,7 +64,7 @@ def uniform_shards(rows: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame
     already named ``shard`` or ``slot`` are replaced.
     """
     spark = rows.sparkSession
-    kept = rows.drop("shard", "slot").coalesce(MOST)
+    kept = rows.drop("shard", "slot").coalesce(max(1, ENTRIES // shards))
     drawn = kept.select(F.struct("*").alias("row"), F.rand(seed).alias("deal"), F.rand(seed + 1).alias("place"))
     # Each source is permuted where it lies, so whole rows move only once, to their target.
     # The lower 33 bits of the id count the rows of a partition.
@@ -73,29 +74,24 @@ def uniform_shards(rows: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame
     # One count per source partition reaches the driver, and one matrix leaves it.
     have = sorted(staged.groupBy("source").count().collect())
     total = sum(n for _, n in have)
-    cells = []
-    for shard, size in enumerate(_even(total, shards)):
-        parts = max(1, min(-(-size // ROWS_PER_CELL), MOST // shards))
-        for part, n in enumerate(_even(size, parts)):
-            cells.append((shard, n, sum(_even(size, parts)[:part])))
-    matrix = communication_matrix([n for _, n in have], [n for _, n, _ in cells], seed)
+    matrix = communication_matrix([n for _, n in have], _even(total, shards), seed)
     ends = {str(source): row.cumsum().tolist() for (source, _), row in zip(have, matrix)}
     width = max(1, total // max(1, matrix.size))
     runs = _runs(spark, ends, width)
-    places = F.from_json(
-        F.lit(json.dumps([{"shard": shard, "before": before} for shard, _, before in cells])),
-        "array<struct<shard:int,before:bigint>>",
-    )
-
     dealt = staged.withColumn("block", F.floor(F.col("rank") / width)).join(F.broadcast(runs), ["source", "block"])
-    dealt = dealt.filter("rank > after AND rank <= upto")
-    moved = dealt.withColumn("at", F.row_number().over(Window.partitionBy("cell").orderBy("place", "deal")) - 1)
-    target = F.element_at(places, F.col("cell") + 1)
-    return moved.select("row.*", target["shard"].alias("shard"), (target["before"] + F.col("at")).alias("slot"))
+    # A shard orders its rows by their random place, in as many parts as its size asks for.
+    part = F.floor(F.col("place") * max(1, -(-total // (shards * ROWS_PER_PART)))).alias("part")
+    dealt = dealt.filter("rank > after AND rank <= upto").select("row", "deal", "place", F.col("cell").alias("shard"), part)
+    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n"))
+    before = sizes.select("shard", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    own = F.row_number().over(Window.partitionBy("shard", "part").orderBy("place", "deal")) - 1
+    moved = dealt.withColumn("at", own).join(before, ["shard", "part"])
+    return moved.select("row.*", "shard", (F.col("before") + F.col("at")).alias("slot"))
 
 
 def _runs(spark: SparkSession, ends: dict[str, list[int]], width: int) -> DataFrame:
-    """(source, block, cell, after, upto): the ranks that a source deals to each cell.
+    """(source, block, cell, after, upto): the ranks that a source deals to each shard, its cell.
 
     A run has one row for each block of ``width`` ranks that it touches, so a rank finds its
     run by an equality join on the block. There are at most about two rows for each entry of

@@ -8,7 +8,7 @@ is numpy: training on the driver over a bounded sample, scoring inside Spark tas
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,12 @@ from pyspark.sql.types import StructType
 from .rows import WORD_BYTES, text_slices
 
 WINDOW, STRIDE = 32, 16
-#: Labelled documents in the training sample, about, and the longest text in it, in bytes.
-SAMPLE, LONGEST = 3000, 40_000
+#: Labelled documents in the training sample, about.
+SAMPLE = 3000
 HIDDEN, WORD_SIZE, CHAR_SIZE, CHAR_SLOTS = 8, 8, 8, 1 << 13
 PAD = 0  # column of the inputs that stands for no word
-#: A longer text is read in parts of so many bytes, each with a window's worth of the one before.
-PART, SHARED = 1 << 20, 1 << 11
+#: Bytes of text that are looked at together, about.
+PART = 1 << 20
 
 
 class Words:
@@ -75,6 +75,36 @@ def windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, step * STRIDE
 
 
+def text_parts(text: bytes, size: int) -> Iterator[bytes]:
+    """``text`` in parts of about ``size`` bytes. Their windows are just those of the whole text."""
+    at = 0
+    while len(text) - at > size:
+        words = Words([text[at : at + size]])
+        whole = (len(words.start) - 1 - WINDOW) // STRIDE + 1  # windows without the last word, which may be cut
+        if whole < 1:
+            size *= 2
+            continue
+        last = (whole - 1) * STRIDE + WINDOW - 1
+        yield text[at : at + int(words.start[last] + words.length[last]) - 1]
+        at += int(words.start[whole * STRIDE]) - 1
+    yield text[at:]
+
+
+def grouped_parts(texts: list[bytes], size: int | None = None) -> Iterator[tuple[np.ndarray, Words]]:
+    """The words of all texts, about ``size`` bytes at a time, and the text that each part belongs to."""
+    size, owners, parts, held = size or PART, [], [], 0
+    for i, text in enumerate(texts):
+        for part in text_parts(text, size):
+            if parts and held + len(part) > size:
+                yield np.array(owners), Words(parts)
+                owners, parts, held = [], [], 0
+            owners.append(i)
+            parts.append(part)
+            held += len(part)
+    if parts:
+        yield np.array(owners), Words(parts)
+
+
 def window_index(words: Words, column: np.ndarray, owner: np.ndarray, start: np.ndarray) -> np.ndarray:
     """[WINDOW, window]: the ``column`` of each word of each window, PAD beyond a text's end."""
     place = start + np.arange(WINDOW)[:, None]
@@ -222,43 +252,58 @@ class ToxicityModel:
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The highest window probability of each text."""
-        parts, owner = [], []
-        for i, text in enumerate(texts):
-            for at in range(0, max(1, len(text)), PART):
-                parts.append(text[max(0, at - SHARED) : at + PART])
-                owner.append(i)
         high = np.full(len(texts), -np.inf)
-        for some in (slice(0, None),) if len(parts) == len(texts) else map(slice, range(len(parts)), range(1, len(parts) + 1)):
-            whose, _, logits = self.window_logits(Words(parts[some]))
-            np.maximum.at(high, np.array(owner[some], int)[whose], logits)
+        for owners, words in grouped_parts(texts):
+            whose, _, logits = self.window_logits(words)
+            np.maximum.at(high, owners[whose], logits)
         return _sigmoid(high)
 
 
+def _top_windows(texts: list[bytes], score: Callable[[Words], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[bytes]:
+    """Each text's window with the highest ``score`` (owner, first word and value of every window)."""
+    best, found = np.full(len(texts), -np.inf), [b""] * len(texts)
+    for owners, words in grouped_parts(texts):
+        owner, start, high = score(words)
+        order = np.lexsort((-high, owner))
+        for at in order[np.searchsorted(owner[order], np.arange(len(owners)))].tolist():
+            part, text = owner[at], owners[owner[at]]
+            if high[at] > best[text] and words.sizes[part]:
+                before = words.sizes[:part].sum()
+                first, last = before + start[at], before + min(start[at] + WINDOW, words.sizes[part]) - 1
+                best[text], found[text] = high[at], words.data[words.start[first] : words.start[last] + words.length[last]].tobytes()
+    return found
+
+
 def train(texts: list[bytes], labels: list[int], epochs: int = 5, seed: int = 0) -> ToxicityModel:
     """Fit the network so that a text's highest window tells its label.
 
     Each epoch finds every text's highest window with the network as it is, and learns
     from those windows alone.
     """
-    words, label = Words(texts), np.array(labels, float)
-    hashes, example, column = np.unique(words.hash, return_index=True, return_inverse=True)
-    text = np.repeat(np.arange(len(texts)), words.sizes)
-    pairs = np.unique(text * len(hashes) + column)  # a word counts once in a text
-    sides = [np.bincount(pairs[label[pairs // max(1, len(hashes))] == y] % max(1, len(hashes)), minlength=len(hashes)) for y in (0, 1)]
+    label = np.array(labels, float)
+    own: list[list[np.ndarray]] = [[np.zeros(0, np.uint64)] for _ in texts]
+    for owners, words in grouped_parts(texts):
+        for i, part in zip(owners, np.split(words.hash, np.cumsum(words.sizes)[:-1])):
+            own[i].append(np.unique(part))
+    each = [np.unique(np.concatenate(parts)) for parts in own]  # a word counts once in a text
+    hashes, column = np.unique(np.concatenate([np.zeros(0, np.uint64), *each]), return_inverse=True)
+    marks = np.repeat(label, [len(x) for x in each])
+    sides = [np.bincount(column[marks == y], minlength=len(hashes)) for y in (0, 1)]
     odds = np.log((sides[1] + 0.5) / max(1, label.sum())) - np.log((sides[0] + 0.5) / max(1, (1 - label).sum()))
     often = sides[0] + sides[1] > 3
     net = WindowNet(hashes[often], np.clip(odds[often], -3, 3) / 2, seed)
+    telling = np.append(0, np.where(often, np.maximum(odds, 0), 0))
+
+    def told(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owner, start = windows(words.sizes)
+        return owner, start, telling[window_index(words, np.searchsorted(hashes, words.hash) + 1, owner, start)].sum(axis=0)
+
     random, moments, step = np.random.default_rng(seed), {}, 0
     for epoch in range(epochs):
-        if epoch:
-            owner, start, high = ToxicityModel(net).window_logits(words)
-        else:  # at first, the window with the most telling words
-            owner, start = windows(words.sizes)
-            weight = np.append(0, np.where(often, np.maximum(odds, 0), 0))
-            high = weight[window_index(words, column + 1, owner, start)].sum(axis=0)
-        order = np.lexsort((-high, owner))
-        top = order[np.searchsorted(owner[order], np.arange(len(texts)))]
-        picked = window_index(words, column + 1, owner[top], start[top])
+        # At first, the window with the most telling words.
+        words = Words(_top_windows(texts, ToxicityModel(net).window_logits if epoch else told))
+        _, example, column = np.unique(words.hash, return_index=True, return_inverse=True)
+        picked = window_index(words, column + 1, np.arange(len(texts)), np.zeros(len(texts), np.int64))
         for chosen in np.array_split(random.permutation(len(texts)), max(1, len(texts) // 64)):
             seen, index = np.unique(np.append(PAD, picked[:, chosen]), return_inverse=True)
             index = index[1:].reshape(WINDOW, -1)
@@ -292,18 +337,23 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     """Train on about ``sample`` rows of ``labels`` (doc_id, toxic) with their texts in ``docs``.
 
     Rows are chosen by a hash of the id. Null labels and ids are left out, and so are null
-    texts and those over ``LONGEST`` bytes, in training only.
+    texts, in training only; of repeated labels the greatest counts. Without any row, every
+    text gets the same score.
     """
     known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, sample / max(1, known.count()))
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    texts = docs.filter(F.octet_length("text") <= LONGEST).select("doc_id", "text")
+    texts = docs.filter("text IS NOT NULL").select("doc_id", "text")
     rows = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()  # bounded by the sample
     return train([row.text.encode() for row in rows], [int(row.toxic > 0) for row in rows])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id and score, from 0 to 1. Null and empty texts are scored as no words."""
+    """One row per document: doc_id and score, from 0 to 1. 
+
+    Null and empty texts are scored as no words. Rows that repeat are scored alike; an empty
+    table gives no rows, and other columns are ignored.
+    """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL("score double")])
     shared = rows.sparkSession.sparkContext.broadcast(model)

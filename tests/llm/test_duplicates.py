@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -103,8 +104,10 @@ def test_shards_have_exact_sizes_and_gapless_slots(odd, empty):
     assert shards.uniform_shards(empty, 4).count() == 0
 
 
-def test_more_partitions_than_sources_are_dealt_whole(spark, monkeypatch):
-    monkeypatch.setattr(shards, "MOST", 4)
+@pytest.mark.parametrize("entries, size", [(16, 500_000), (1 << 20, 7)])
+def test_rows_are_dealt_whole_however_many_sources_and_parts(spark, monkeypatch, entries, size):
+    monkeypatch.setattr(shards, "ENTRIES", entries)
+    monkeypatch.setattr(shards, "ROWS_PER_PART", size)
     found = shards.uniform_shards(spark.range(0, 1000, 1, 9), 4).collect()
     assert sorted(r.id for r in found) == list(range(1000))
     assert sorted((r.shard, r.slot) for r in found) == [(shard, slot) for shard in range(4) for slot in range(250)]

@@ -88,6 +88,28 @@ def test_learned_contexts_find_other_identifiers(spark, odd, empty):
     assert pii.find_personal_data(odd).count() == odd.count() and pii.find_personal_data(empty).count() == 0
 
 
+def test_learned_spans_keep_clear_of_fixed_forms(spark):
+    texts = [f"their staff contact +1 (988) 555-{2000 + i}, now" for i in range(30)]
+    texts += [f"their staff contact +1 (988) 555-{3000 + i} now" for i in range(30)]
+    texts += ["the staff contact 1.2.3.999/1.2.3.4 now", "the staff contact 988/555/7777 or", "the staff contact 988.555.7777."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in pii.find_personal_data(docs).collect()}
+    assert {i: [s.text for s in r.learned] for i, r in found.items() if r.learned} == {61: ["988/555/7777"], 62: ["988.555.7777"]}
+    assert [s.text for s in found[60].base] == ["1.2.3.4"]
+
+
+def test_more_languages_than_a_mask_has_bits():
+    draw = random.Random(6)
+    names, texts = [f"l{i:03}" for i in range(130)], {}
+    pairs = []
+    for i, name in enumerate(names):
+        texts[name] = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(12)).encode()
+        pairs += [(int(gram), i) for gram in set(language.grams(language._words(texts[name])).tolist())]
+    filters = language.LanguageFilters(names, pairs)
+    shares = filters.shares([texts[name] for name in names])
+    assert shares.argmax(axis=1).tolist() == list(range(130)) and shares.max(axis=1).min() > 0.9
+
+
 def test_contexts_reach_over_earlier_identifiers(spark):
     texts = [f"Tel +1 (988) 555-{2000 + i} Fax +1 (988) 555-{3000 + i} room {i} contact +1 (988) 555-{4000 + i}" for i in range(30)]
     texts += [f"ref no: A17 a{i}@b.example" for i in range(30)]
@@ -118,6 +140,30 @@ def test_held_out_toxicity(odd, empty):
     assert toxicity.drop_toxic(odd, model).columns == odd.columns and toxicity.drop_toxic(empty, model).count() == 0
 
 
+def test_parts_of_a_text_have_its_windows():
+    draw = random.Random(8)
+    for count in (0, 1, 31, 32, 33, 48, 49, 500):
+        words = ["".join(draw.choices("abc", k=draw.randrange(1, 9))) for _ in range(count)]
+        text = "".join(f"{word}{draw.choice([' ', ', ', '! '])}" for word in words).encode()
+        expected = [tuple(words[at : at + toxicity.WINDOW]) for at in toxicity.windows(np.array([count]))[1]]
+        for size in (1, 100, 300, 10_000):
+            found = []
+            for part in toxicity.text_parts(text, size):
+                own = part.translate(toxicity.WORD_BYTES).decode().split()
+                found += [tuple(own[at : at + toxicity.WINDOW]) for at in toxicity.windows(np.array([len(own)]))[1]]
+            assert found == expected
+
+
+def test_a_text_scores_alike_in_parts_and_whole(monkeypatch):
+    draw = random.Random(9)
+    plain = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(200)]
+    texts = [" ".join(draw.choices(plain, k=1000) + ["dimwit"] * (i % 2)).encode() for i in range(60)]
+    model = toxicity.train(texts, [i % 2 for i in range(60)], epochs=120)
+    whole = model.scores(texts)
+    monkeypatch.setattr(toxicity, "PART", 3000)
+    assert np.allclose(whole, model.scores(texts), atol=1e-5) and ((whole >= 0.5) == [i % 2 for i in range(60)]).all()
+
+
 def test_phrases_across_a_window_edge_lie_whole_in_another():
     _, start = toxicity.windows(np.array([200]))
     phrase = toxicity.WINDOW // 2 + 1
