@@ -80,7 +80,8 @@ class DigestArray:
         digests = np.array([xxhash.xxh64_intdigest(key) for key in keys], np.uint64)
         at = np.searchsorted(self.digests, digests)
         out = np.full(len(keys), -1)
-        for i in np.flatnonzero(at < len(self.digests)):
+        # Only keys whose digest is there go on to be compared by their text.
+        for i in np.flatnonzero(np.append(self.digests, np.uint64(0))[at] == digests):
             rule = int(at[i])
             while rule < len(self.digests) and self.digests[rule] == digests[i]:
                 a, b = self.ends[rule : rule + 2].tolist()
@@ -128,7 +129,8 @@ def judge_urls(
     ``rules`` are (host, path, blocked). A rule fits its host and all subdomains if the
     path starts with the rule's; the longest one decides. Other URLs are blocked if their
     host or a parent of it is in ``blocked_hosts``, and allowed otherwise; their ``rule`` is
-    null. A null URL, or one without ``://``, has an empty host and path and is allowed.
+    null. A null URL, or one without ``://``, has an empty host and path and is allowed. Rows
+    that repeat are judged alike; an empty table gives no rows, and other columns are ignored.
     """
     spark = pages.sparkSession
     own, listed = publish(spark, rules), publish(spark, [(host, "", True) for host in blocked_hosts])

@@ -48,6 +48,10 @@ def test_longest_rule_decides(spark):
         (None, "allow"), (None, "allow"), (None, "allow"), (None, "allow"), (None, "allow"),
     ]
     assert {r.verdict for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
+    clashing = pages.union(pages).selectExpr("page_id", "url", "'own' host", "'own' rule", "1 verdict")
+    again = url_filter.judge_urls(clashing, rules, ["spam.net"]).collect()
+    assert len(again) == 2 * len(urls) and {(r.page_id, r.rule, r.verdict) for r in again} == {(i, *found[i]) for i in found}
+    assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
 def test_blocked_hosts_come_from_a_table(spark, tmp_path):
