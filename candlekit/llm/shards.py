@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .rows import stage
 
 #: Rows that a task orders at once in a shard, about.
-ROWS_PER_PART = 500_000
+ROWS_PER_PART = 20_000
 #: Entries of the matrix at most. Beyond it, that is with over 131,072 partitions for eight
 #: shards, a source is several of the table's partitions.
 ENTRIES = 1 << 20
