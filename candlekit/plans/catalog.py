@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import analytics, history, maintenance, reporting, snapshots
+from . import analytics, catchup, history, maintenance, reporting, snapshots
 
 SQL_DIR = Path(__file__).with_name("sql")
 _HELPERS = {"candles", "create_bar_table", "read_bar_table", "refresh_bars", "register_views",
@@ -25,7 +25,7 @@ _HELPERS = {"candles", "create_bar_table", "read_bar_table", "refresh_bars", "re
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the plans modules that takes (spark, folder)."""
     found = {}
-    for mod in (analytics, history, maintenance, reporting, snapshots):
+    for mod in (analytics, catchup, history, maintenance, reporting, snapshots):
         for name, fn in vars(mod).items():
             if name.startswith("_") or name in _HELPERS or not inspect.isfunction(fn):
                 continue

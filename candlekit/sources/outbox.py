@@ -25,10 +25,11 @@ def write_outbox(rows: DataFrame, path: str) -> None:
     to_messages(rows).select(F.col("message").alias("value")).write.mode("append").text(path)
 
 
-def staged_messages(rows: DataFrame, outbox: str) -> dict[str, str]:
-    """Stage one message per row of ``rows`` for a new folder of the outbox, named as a
-    :class:`candlekit.sources.partitioned.Change` sends it: once, whatever stops or repeats."""
-    spark, name = rows.sparkSession, uuid.uuid4().hex
+def staged_messages(rows: DataFrame, outbox: str, name: str | None = None) -> dict[str, str]:
+    """Stage one message per row of ``rows`` for a folder of the outbox, named as a
+    :class:`candlekit.sources.partitioned.Change` sends it: once, whatever stops or repeats.
+    The folder is new unless ``name`` gives one, whose messages these then replace."""
+    spark, name = rows.sparkSession, name or uuid.uuid4().hex
     staged = new_work_dir(spark, "messages")
     write_outbox(rows, staged)
     return {f"{outbox.rstrip('/')}/{name}": staged}
