@@ -32,7 +32,7 @@ from . import (
 URL_RULES = [
     ("org", "/", False),
     ("example.org", "/es/", True),
-    ("example.org", "/en/1", False),
+    ("example.org", "/en/1", True),
     ("com", "/fr/", False),
     ("com", "/de/", True),
 ]
