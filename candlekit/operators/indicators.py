@@ -12,7 +12,7 @@ quiet one.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,32 +23,41 @@ from ..functions.numbers import is_number
 HALVINGS = 64
 
 
-def with_ema(bars: DataFrame, value: str, name: str, period: int, first: int = 0, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Add the EMA of ``value`` with ``a = 2 / (period + 1)`` as ``name``.
+def _block_sizes(periods: Iterable[int]) -> dict[int, int]:
+    """The bars in a block for each period above 1. Similar periods get the longest of their
+    blocks, as averages with the same blocks need one sort; no weight leaves a double's range."""
+    own = {p: math.ceil(HALVINGS * math.log(2) / -math.log(1 - 2 / (p + 1))) for p in periods if p > 1}
+    return {p: max(size for size in own.values() if size <= 8 * own[p]) for p in own}
 
-    ``bars`` has each bar's ``place`` among those of its ``keys``, from 0. ``value`` is
+
+def with_emas(bars: DataFrame, averages: Sequence[tuple[str, str, int, int]]) -> DataFrame:
+    """Add the EMA of each (value, name, period, first) with ``a = 2 / (period + 1)`` as ``name``.
+
+    ``bars`` has each bar's ``place`` among those of its symbol, from 0. ``value`` is
     defined from place ``first`` on. The average begins with the mean of the first
     ``period`` values, at the last of them, and is NULL before.
     """
-    if period == 1:
-        return bars.withColumn(name, F.col(value))
-    keep = 1 - 2 / (period + 1)
-    size = math.ceil(HALVINGS * math.log(2) / -math.log(keep))
-    begin, place = first + period - 1, F.col("place")
-    inside, block = place % size, F.floor(place / size)
-    symbol = Window.partitionBy(*keys).orderBy("_block", "place")
-    running = symbol.rowsBetween(Window.unboundedPreceding, 0)
-    own = Window.partitionBy(*keys, "_block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    term = F.when(place == begin, F.col("_mean")).when(place > begin, (1 - keep) * F.col(value))
-    ended = F.last(F.when(inside == size - 1, F.col("_own")), ignorenulls=True).over(symbol.rowsBetween(Window.unboundedPreceding, -1))
-    joined = F.col("_own") + F.coalesce(ended * F.pow(F.lit(keep), inside + 1), F.lit(0.0))
-    return (
-        bars.withColumn("_block", block)
-        .withColumn("_mean", F.avg(value).over(running))
-        .withColumn("_own", F.sum(term * F.pow(F.lit(keep), -inside)).over(own) * F.pow(F.lit(keep), inside))
-        .withColumn(name, F.when(place >= begin, F.coalesce(joined, F.lit(0.0))))
-        .drop("_block", "_mean", "_own")
-    )
+    sizes, place = _block_sizes([period for _, _, period, _ in averages]), F.col("place")
+    found = bars.withColumns({name: F.col(value) for value, name, period, _ in averages if period == 1})
+    for size in sorted(set(sizes.values())):
+        inside = place % size
+        symbol = Window.partitionBy("symbol").orderBy("_block", "place")
+        running, before = symbol.rowsBetween(Window.unboundedPreceding, 0), symbol.rowsBetween(Window.unboundedPreceding, -1)
+        within = Window.partitionBy("symbol", "_block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+        means, own, joined = {}, {}, {}
+        for value, name, period, first in averages:
+            if sizes.get(period) != size:
+                continue
+            keep, begin = 1 - 2 / (period + 1), first + period - 1
+            means[f"_mean_{name}"] = F.avg(value).over(running)
+            term = F.when(place == begin, F.col(f"_mean_{name}")).when(place > begin, (1 - keep) * F.col(value))
+            own[f"_own_{name}"] = F.sum(term * F.pow(F.lit(keep), -inside)).over(within) * F.pow(F.lit(keep), inside)
+            ended = F.last(F.when(inside == size - 1, F.col(f"_own_{name}")), ignorenulls=True).over(before)
+            whole = F.col(f"_own_{name}") + F.coalesce(ended * F.pow(F.lit(keep), inside + 1), F.lit(0.0))
+            joined[name] = F.when(place >= begin, F.coalesce(whole, F.lit(0.0)))
+        found = found.withColumn("_block", F.floor(place / size)).withColumns(means).withColumns(own).withColumns(joined)
+        found = found.drop("_block", *means, *own)
+    return found
 
 
 def numbered_closes(bars: DataFrame) -> DataFrame:
@@ -69,9 +78,9 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
     Bars with a NULL or NaN close are dropped first. Undefined values are NULL: the MACD
     line starts at bar ``slow`` and the signal line at bar ``slow + signal - 1``.
     """
-    both = with_ema(with_ema(numbered_closes(bars), "change", "fast", fast), "change", "slow", slow)
+    both = with_emas(with_emas(numbered_closes(bars), [("change", "fast", fast, 0)]), [("change", "slow", slow, 0)])
     line = both.withColumn("macd", F.col("fast") - F.col("slow"))
-    return with_ema(line, "macd", "macd_signal", signal, max(fast, slow) - 1).select(
+    return with_emas(line, [("macd", "macd_signal", signal, max(fast, slow) - 1)]).select(
         "symbol", "bucket", "close", "macd", "macd_signal"
     )
 
@@ -91,9 +100,9 @@ def cross_flags(indicators: DataFrame) -> DataFrame:
     )
 
 
-def crosses(order):
+def crosses(order, macd: str = "macd", signal: str = "macd_signal"):
     """Whether MACD crosses its signal line upward and downward, by the bar before in ``order``."""
-    d = F.col("macd") - F.col("macd_signal")
+    d = F.col(macd) - F.col(signal)
     prev = F.lag(d).over(order)
     return F.coalesce((d > 0) & (prev <= 0), F.lit(False)), F.coalesce((d < 0) & (prev >= 0), F.lit(False))
 
@@ -107,33 +116,33 @@ def search_settings(
     the next downward one. One row per (fast, slow, signal): completed trades, ``wins`` with
     a gain, and the mean gain in percent, NULL without trades. Closes must be above 0.
     """
-    averages = numbered_closes(bars)
-    for period in sorted({*fast, *slow}):
-        averages = with_ema(averages, "change", f"ema_{period}", period)
-    pairs = [
-        F.struct(F.lit(a).alias("fast"), F.lit(b).alias("slow"), (F.col(f"ema_{a}") - F.col(f"ema_{b}")).alias("macd"))
-        for a in fast for b in slow
-    ]
-    lines = averages.select("symbol", "bucket", "close", "place", F.explode(F.array(*pairs)).alias("own"))
-    lines = lines.select("symbol", "bucket", "close", "place", "own.*")
-    # The line begins at another place for each slow period, so places are counted from there.
-    lines = lines.withColumn("place", F.col("place") - (F.greatest("fast", "slow") - 1)).where("place >= 0")
-    for period in signal:
-        lines = with_ema(lines, "macd", f"signal_{period}", period, 0, ("symbol", "fast", "slow"))
-    options = F.explode(F.array(*[F.struct(F.lit(p).alias("signal"), F.col(f"signal_{p}").alias("macd_signal")) for p in signal]))
-    lines = lines.select("symbol", "bucket", "close", "fast", "slow", "macd", options.alias("own"))
-    keys = ["symbol", "fast", "slow", "signal"]
-    order = Window.partitionBy(*keys).orderBy("bucket")
-    up, down = crosses(order)
-    flagged = lines.select("*", "own.*").select(*keys, "bucket", "close", up.alias("up"), down.alias("down"))
+    settings = [(a, b, c) for a in fast for b in slow for c in signal]
+    # All lines stand beside each other, so that a bar stays one row until it has its crosses.
+    lines = with_emas(numbered_closes(bars), [("change", f"ema_{p}", p, 0) for p in sorted({*fast, *slow})])
+    lines = lines.withColumns({f"macd_{a}_{b}": F.col(f"ema_{a}") - F.col(f"ema_{b}") for a in fast for b in slow})
+    lines = with_emas(lines, [(f"macd_{a}_{b}", f"signal_{a}_{b}_{c}", c, max(a, b) - 1) for a, b, c in settings])
+    order = Window.partitionBy("symbol").orderBy("bucket")
+    flags = {}
+    for a, b, c in settings:
+        flags[f"up_{a}_{b}_{c}"], flags[f"down_{a}_{b}_{c}"] = crosses(order, f"macd_{a}_{b}", f"signal_{a}_{b}_{c}")
+    flagged = lines.select("symbol", "bucket", "close", *[flag.alias(name) for name, flag in flags.items()])
     # A downward cross ends a stretch, in which the first upward one is the purchase.
-    sold = F.count(F.when(F.col("down"), 1)).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    trades = flagged.where("up OR down").withColumn("stretch", sold).groupBy(*keys, "stretch").agg(
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    options = [
+        F.struct(
+            F.lit(a).alias("fast"), F.lit(b).alias("slow"), F.lit(c).alias("signal"),
+            F.col(f"up_{a}_{b}_{c}").alias("up"), F.col(f"down_{a}_{b}_{c}").alias("down"), F.col(f"sold_{a}_{b}_{c}").alias("stretch"),
+        )
+        for a, b, c in settings
+    ]
+    sold = {f"sold_{a}_{b}_{c}": F.count(F.when(F.col(f"down_{a}_{b}_{c}"), 1)).over(before) for a, b, c in settings}
+    each = flagged.withColumns(sold).select("symbol", "bucket", "close", F.explode(F.array(*options)).alias("own"))
+    trades = each.select("symbol", "bucket", "close", "own.*").where("up OR down").groupBy("symbol", "fast", "slow", "signal", "stretch").agg(
         F.min_by("close", F.when(F.col("up"), F.col("bucket"))).alias("bought"), F.max(F.when(F.col("down"), F.col("close"))).alias("sold")
     )
     gain = (F.col("sold") - F.col("bought")) * 100 / F.col("bought")
     found = trades.groupBy("fast", "slow", "signal").agg(
         F.count(gain).alias("trades"), F.count(F.when(gain > 0, 1)).alias("wins"), F.avg(gain).alias("avg_return_pct")
     )
-    every = bars.sparkSession.createDataFrame([(a, b, c) for a in fast for b in slow for c in signal], "fast int, slow int, signal int")
+    every = bars.sparkSession.createDataFrame(settings, "fast int, slow int, signal int")
     return every.join(found, ["fast", "slow", "signal"], "left").fillna(0, ["trades", "wins"])

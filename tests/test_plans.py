@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from candlekit.plans import analytics, reporting
+from candlekit.plans import analytics, history, reporting
 from candlekit.session import new_work_dir
 from candlekit.sources import lake
 from candlekit.sources.tables import read_table
@@ -44,3 +44,10 @@ def test_lake_reads_prune_partitions(spark, sf_dir):
     picked = lake.read_lake(spark, path).where(lake.lake_dates_filter([dt.date(2025, 1, 2)]))
     plan = _plan(picked)
     assert "PartitionFilters: [" in plan and "isnotnull(year" in plan
+
+
+def test_settings_search_sorts_no_copies_of_bars(spark, sf_dir):
+    plan = _plan(history.macd_settings_search(spark, sf_dir))
+    # Lines are listed from the last step to the first: bars become many rows after their last sort.
+    assert plan.count("Generate explode") == 1
+    assert "Window" not in plan[: plan.index("Generate explode")]
