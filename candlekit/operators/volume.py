@@ -163,12 +163,11 @@ def daily_rvol(candles: DataFrame, n: int) -> DataFrame:
     return _with_rvol(_with_avg_units(days, "s", "k", "units"), "total", "units", "rvol").select("symbol", "date", "rvol")
 
 
-def volume_alerts(candles: DataFrame, stored: DataFrame, n: int = 3, factor: int = 3) -> DataFrame:
-    """(symbol, date, alert_time, volume, avg_volume): where a day's volume passes ``factor``
-    times the average of the symbol's ``n`` latest earlier dates in ``stored``.
+def recent_averages(stored: DataFrame, n: int = 3) -> DataFrame:
+    """(symbol, since, until, units): the average volume of the symbol's ``n`` latest dates in
+    ``stored``, for the dates after ``since`` up to ``until``, or all later ones if that is NULL.
 
-    ``volume`` is the running sum at that candle. A date whose volumes are all NULL uses one of
-    the ``n`` places; without an average above 0 there is no alert.
+    A date whose volumes are all NULL uses one of the ``n`` places. Averages of 0 are left out.
     """
     last = Window.partitionBy("symbol").orderBy("date")
     recent = last.rowsBetween(1 - n, 0)
@@ -176,7 +175,15 @@ def volume_alerts(candles: DataFrame, stored: DataFrame, n: int = 3, factor: int
         "symbol", F.col("date").alias("since"), F.lead("date").over(last).alias("until"),
         F.sum("volume").over(recent).alias("s"), F.count("volume").over(recent).alias("k"),
     )
-    average = _with_avg_units(daily, "s", "k", "units").where("units > 0").select("symbol", "since", "until", "units")
+    return _with_avg_units(daily, "s", "k", "units").where("units > 0").select("symbol", "since", "until", "units")
+
+
+def volume_alerts(candles: DataFrame, average: DataFrame, factor: int = 3) -> DataFrame:
+    """(symbol, date, alert_time, volume, avg_volume): where a day's volume passes ``factor``
+    times its ``average``, as :func:`recent_averages` gives it.
+
+    ``volume`` is the running sum at that candle. Without an average there is no alert.
+    """
     order = Window.partitionBy("symbol", "date").orderBy("timestamp")
     dated = candles.select("symbol", "timestamp", F.to_date("timestamp").alias("date"), "volume")
     # The average of a date is the one since the latest stored date before it.
