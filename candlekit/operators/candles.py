@@ -4,7 +4,7 @@ update-only and conditional delete.
 Keys are (symbol, timestamp) and compare exactly. A feed may carry the same key many
 times (repeats within a batch, corrections in later batches, an intraday poll resending
 its forming minute); the winner per key is the version with the latest ``received_at``
-and then the highest ``batch_id``. It is chosen with ``max_by`` inside a partial
+and then the highest ``batch_id``. It is chosen as one greatest struct inside a partial
 aggregate, so repeated versions of a hot key collapse on the map side before the
 shuffle. A matched key keeps its id and takes all five values as sent, NULL and NaN
 included; new keys get ids above every existing id.
@@ -32,15 +32,11 @@ def feed_winners(
     tie are broken by the values themselves (NULL lowest, NaN highest), so the choice is
     the same in every run and every retried task.
     """
-    order = F.struct(*version, *CANDLE_VALUES)
-    agg = [F.max_by(F.struct(*CANDLE_VALUES), order).alias("_v")]
+    newest = F.max(F.struct(*version, *CANDLE_VALUES)).alias("_v")
+    values = [F.col(f"_v.{c}").alias(c) for c in CANDLE_VALUES]
     if keep_version:
-        agg.append(F.max(F.struct(*version)).alias("version"))
-    out = feed.groupBy(*CANDLE_KEY).agg(*agg)
-    cols = [*CANDLE_KEY, *[F.col(f"_v.{c}").alias(c) for c in CANDLE_VALUES]]
-    if keep_version:
-        cols.append("version")
-    return out.select(*cols)
+        values.append(F.struct(*[F.col(f"_v.{c}").alias(c) for c in version]).alias("version"))
+    return feed.groupBy(*CANDLE_KEY).agg(newest).select(*CANDLE_KEY, *values)
 
 
 def with_new_ids(df: DataFrame, first_id: int, is_new: Column | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from candlekit.operators import candles
 from candlekit.plans import analytics, history, reporting
 from candlekit.session import new_work_dir
 from candlekit.sources import lake
@@ -51,3 +52,8 @@ def test_settings_search_sorts_no_copies_of_bars(spark, sf_dir):
     # Lines are listed from the last step to the first: bars become many rows after their last sort.
     assert plan.count("Generate explode") == 1
     assert "Window" not in plan[: plan.index("Generate explode")]
+
+
+def test_feed_winners_carry_each_value_once(spark, sf_dir):
+    plan = _plan(candles.feed_winners(read_table(spark, sf_dir, "candle_feed"), keep_version=True))
+    assert plan.count("partial_max(") == 1 and "max_by" not in plan
