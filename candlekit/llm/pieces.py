@@ -28,12 +28,14 @@ class PieceCache:
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], split: str = SPLIT, most: int = 1_000_000) -> None:
         self.encode, self.split, self.most = encode, regex.compile(split), most
+        self.letters_stay = split == SPLIT  # a space and letters are one word
         self.words: dict[str, bytes] = {}
         self.known: dict[str, bytes | None] = {}  # ids of " " + piece; None: not to be cut here
 
     def _by_words(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, from those of its words."""
-        split = [self.split.findall(text) for text in texts]
+        find, stay = self.split.findall, self.letters_stay
+        split = [[x] if stay and x[1:].isalpha() and x.isascii() and x[0] == " " else find(x) for x in texts]
         new = list(set(chain.from_iterable(split)).difference(self.words))
         self.words.update(zip(new, self.encode(new)))
         get = self.words.__getitem__

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -81,19 +82,27 @@ class FileTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Nothing but the merges changes a word, unless the file normalizes texts or adds words of its own.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.direct = self.tokenizer.normalizer is None and all(token.special for token in added)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens that begin with a space
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def encode(self, words: list[str]) -> list[bytes]:
-        """The ids of each pre-token, as the bytes of uint32. Those that begin with a space are
-        encoded side by side: only their spaces begin a token with one."""
-        spaced = [word for word in words if word[0] == " " and not word.isspace()]
-        others = [word for word in words if word[0] != " " or word.isspace()]
+        """The ids of each pre-token, as the bytes of uint32. Printable ASCII needs no more than the
+        file's merges. Other words that begin with a space are encoded side by side: only their
+        spaces begin a token with one."""
+        merge = self.tokenizer.model.tokenize
+        plain = [word for word in words if self.direct and word.isascii() and word.isprintable()]
+        known = {word: array("I", [x.id for x in merge(word.replace(" ", "\u0120"))]).tobytes() for word in plain}
+        rest = [word for word in words if word not in known]
+        spaced = [word for word in rest if word[0] == " " and not word.isspace()]
+        others = [word for word in rest if word[0] != " " or word.isspace()]
         joined = ["".join(spaced[at : at + 500]) for at in range(0, len(spaced), 500)]
         found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(joined + others, add_special_tokens=False)]
         cut = [own for ids in found[: len(joined)] for own in cut_ids(ids, np.flatnonzero(self.spaced[ids]))]
-        known = dict(zip(spaced, cut)) | dict(zip(others, (ids.tobytes() for ids in found[len(joined) :])))
+        known |= dict(zip(spaced, cut)) | dict(zip(others, (ids.tobytes() for ids in found[len(joined) :])))
         return [known[word] for word in words]
 
 

@@ -41,6 +41,24 @@ def test_cached_pieces_encode_like_whole_texts():
     assert [x.tolist() for x in found] == [x.ids for x in library.encode_batch(odd_texts(), add_special_tokens=False)]
 
 
+def test_plain_words_need_only_the_merges():
+    own, seen = token_store.FileTokenizer(FILE), []
+    library = own.tokenizer
+
+    class Watched:
+        model = library.model
+
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    own.tokenizer = Watched()
+    words = [" wordless", "Word", " 2025", "'s", " #!", " ", "  ", " \u00e9t\u00e9", "\n"]
+    expected = [np.array(library.encode(word, add_special_tokens=False).ids, np.uint32).tobytes() for word in words]
+    assert own.encode(words) == expected
+    assert seen == [" \u00e9t\u00e9", "\n"]
+
+
 def test_any_code_is_read_alone():
     values = np.random.default_rng(0).integers(0, 1 << 18, 3000).astype(np.uint32)
     codes = token_store.AddressableCodes(token_store.AddressableCodes.encode(values))
