@@ -2,15 +2,18 @@
 
 Byte-level tokenizers split a text into words and signs before they merge bytes, and always
 split between a character that isn't white space and a space. So pieces cut at such spaces
-can be looked up whole, and of a new piece only the words that are new need work.
+can be told apart once, however often they occur, and only words that are new need work.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from itertools import chain
+from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: How byte-level tokenizers of this family split texts before merging.
@@ -24,42 +27,58 @@ def cut_ids(ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
 
 
 class PieceCache:
-    """Encodes texts with ``encode``, a function from words to the ids of each, as the bytes of uint32."""
+    """Encodes texts with ``encode``, a function from words to the ids of each, as the bytes of uint32.
+
+    ``most`` bounds how many words are remembered.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], split: str = SPLIT, most: int = 1_000_000) -> None:
         self.encode, self.split, self.most = encode, regex.compile(split), most
-        self.letters_stay = split == SPLIT  # a space and letters are one word
+        self.letters_stay = split == SPLIT  # a space and letters are one word, and signs after them another
         self.words: dict[str, bytes] = {}
-        self.known: dict[str, bytes | None] = {}  # ids of " " + piece; None: not to be cut here
+        self.older: dict[str, bytes] = {}  # words met before those; what isn't met again is dropped
+
+    def _cut(self, text: str) -> list[str]:
+        """The words of a text."""
+        letters = text.rstrip(punctuation)
+        if self.letters_stay and letters[:1] == " " and letters[1:].isalpha():
+            return [letters] if letters == text else [letters, text[len(letters) :]]
+        return self.split.findall(text)
 
     def _by_words(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, from those of its words."""
-        find, stay = self.split.findall, self.letters_stay
-        split = [[x] if stay and x[1:].isalpha() and x.isascii() and x[0] == " " else find(x) for x in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.words))
+        if len(self.words) > self.most // 2:
+            self.words, self.older = {}, self.words
+        split = list(map(self._cut, texts))
+        new = set(chain.from_iterable(split)).difference(self.words)
+        again = {word: self.older[word] for word in new if word in self.older}
+        self.words.update(again)
+        new = list(new.difference(again))
         self.words.update(zip(new, self.encode(new)))
         get = self.words.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        return [get(words[0]) if len(words) == 1 else b"".join(map(get, words)) for words in split]
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.known) + len(self.words) > self.most:  # bounds memory; what is dropped is encoded again
-            self.known, self.words = {}, {}
-        cut = [text.split(" ") for text in texts]
-        firsts = self._by_words([x[0] for x in cut])
-        later = [x[1:] for x in cut]
-        new = list(set(chain.from_iterable(later)).difference(self.known))
-        for piece, ids in zip(new, self._by_words([f" {piece}" for piece in new])):
-            # Beside other white space a space may belong to a longer run.
-            self.known[piece] = None if not piece or piece[-1].isspace() else ids
-        out, whole, get = [], [], self.known.__getitem__
-        for i, (first, rest) in enumerate(zip(firsts, later)):
-            parts = list(map(get, rest))
-            if None in parts or rest and cut[i][0][-1:].isspace():
-                whole.append(i)
-                out.append(first)
-            else:
-                out.append(b"".join([first, *parts]))
-        for i, ids in zip(whole, self._by_words([texts[i] for i in whole])):
-            out[i] = ids
-        return [np.frombuffer(ids, np.uint32) for ids in out]
+        if not texts:
+            return []
+        # Arrow finds the distinct pieces, so that Python meets each once however often it occurs.
+        cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        starts = cut.offsets.to_numpy()
+        distinct = cut.values.dictionary_encode()
+        pieces, place = distinct.dictionary.to_numpy(zero_copy_only=False).tolist(), distinct.indices.to_numpy().copy()
+        firsts = [pieces[i] for i in place[starts[:-1]]]  # no space stands before these
+        place[starts[:-1]] = np.arange(len(pieces), len(pieces) + len(texts))
+        spaced = [f" {piece}" for piece in pieces]
+        found = self._by_words(spaced + firsts)
+        joined = pa.array(found, pa.large_binary()).take(pa.array(place))
+        _, ends, ids = joined.buffers()
+        ends = np.frombuffer(ends, np.int64)[starts] // 4
+        ids = np.frombuffer(ids, np.uint32) if ends[-1] else np.zeros(0, np.uint32)
+        out = [ids[a:b] for a, b in zip(ends, ends[1:])]
+        # Beside other white space a space may belong to a longer run, so such texts are cut as a whole.
+        open_ended = np.array([piece[-1].isspace() for piece in spaced] + [piece[-1:].isspace() for piece in firsts])
+        whole = np.flatnonzero(np.logical_or.reduceat(open_ended[place], starts[:-1]))
+        for i, own in zip(whole, self._by_words([texts[i] for i in whole])):
+            out[i] = np.frombuffer(own, np.uint32)
+        return out

@@ -63,15 +63,19 @@ def first_row(id_col: str = "doc_id", row: str = "row") -> Column:
 
 
 def text_slices(
-    batches: Iterator[pa.RecordBatch], column: int | str, size: int = 256
+    batches: Iterator[pa.RecordBatch], column: int | str, size: int = 256, most_bytes: int | None = None
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Short slices of each batch with their texts as UTF-8 bytes; a null text is empty.
 
-    Python objects exist for one slice at a time, which bounds a worker's memory.
+    Python objects exist for one slice at a time, which bounds a worker's memory. Slices have
+    ``size`` rows, or fewer where rows are so long that these take more than ``most_bytes``.
     """
     for batch in batches:
-        for at in range(0, batch.num_rows, size):
-            part = batch.slice(at, size)
+        rows = size
+        if most_bytes and batch.nbytes:
+            rows = max(1, min(size, batch.num_rows * most_bytes // batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            part = batch.slice(at, rows)
             texts = part.column(column)
             kind = pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()
             yield part, [x or b"" for x in texts.cast(kind).to_pylist()]

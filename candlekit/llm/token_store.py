@@ -131,22 +131,29 @@ def write_tokens(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, part = _cache(tokenizer), TaskContext.get().partitionId()
-        names, ids, inside = [], [], 0
+        names, ids, lengths, inside, size = [], [], [], 0, 0
+        end = np.array([end_id], np.uint32)
 
         def row() -> pa.RecordBatch:
             levels = [dict(zip(("chunks", "more", "before"), x)) for x in AddressableCodes.encode(np.concatenate(ids))]
             types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(names[0].type), pa.list_(pa.int32()), LEVELS]
             doc_ids = [x for name in names for x in name.to_pylist()]
-            values = [part, inside, sum(map(len, ids)), doc_ids, [len(x) for x in ids], levels]
+            values = [part, inside, size, doc_ids, lengths, levels]
             columns = ["part", "inside", "n_tokens", "doc_ids", "lengths", "levels"]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], columns)
 
-        for slice_, texts in text_slices(batches, "text", 64):
-            names.append(slice_["doc_id"])
-            ids += [np.append(x, np.uint32(end_id)) for x in cache.ids([text.decode() for text in texts])]
-            if (size := sum(map(len, ids))) >= SEGMENT:
-                yield row()
-                names, ids, inside = [], [], inside + size
+        for slice_, texts in text_slices(batches, "text", 1024, 4 << 20):
+            at = 0
+            for i, own in enumerate(cache.ids([text.decode() for text in texts]), 1):
+                ids += [own, end]
+                lengths.append(len(own) + 1)
+                size += len(own) + 1
+                if size >= SEGMENT or i == len(texts):
+                    names.append(slice_["doc_id"][at:i])
+                    at = i
+                if size >= SEGMENT:
+                    yield row()
+                    names, ids, lengths, inside, size = [], [], [], inside + size, 0
         if ids:
             yield row()
 

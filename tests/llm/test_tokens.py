@@ -11,7 +11,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from candlekit.llm import byte_bpe, token_counts, token_store
+from candlekit.llm import byte_bpe, pieces, token_counts, token_store
 from candlekit.session import new_work_dir
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -59,6 +59,20 @@ def test_plain_words_need_only_the_merges():
     assert seen == [" \u00e9t\u00e9", "\n"]
 
 
+def test_words_in_use_are_encoded_once():
+    encoded = []
+
+    def encode(words):
+        encoded.extend(words)
+        return [np.array([len(word)], np.uint32).tobytes() for word in words]
+
+    cache = pieces.PieceCache(encode, most=20)
+    for i in range(100):
+        assert [x.tolist() for x in cache.ids([f"the {'x' * i}y, the"])] == [[3, i + 2, 1, 4]]
+    assert encoded.count(" the") == encoded.count("the") == encoded.count(",") == 1
+    assert len(cache.words) + len(cache.older) < 30
+
+
 def test_any_code_is_read_alone():
     values = np.random.default_rng(0).integers(0, 1 << 18, 3000).astype(np.uint32)
     codes = token_store.AddressableCodes(token_store.AddressableCodes.encode(values))
